@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+from pyspark import cloudpickle
 
 # Leading or trailing white space of any kind (Java regex, Unicode separators too).
 EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 NON_ASCII = r"[^\x00-\x7F]"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfkc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
 
@@ -43,3 +46,8 @@ def normalize_direction(col: Column) -> Column:
     """Trimmed and lower-cased; anything but 'in' or 'out' becomes null."""
     v = F.lower(strip_space(col))
     return F.when(v.isin("in", "out"), v)
+
+
+# Ship this module's Python functions by value, so executors run them without
+# the package being installed on their Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -77,14 +77,19 @@ def behavior_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return d.where(~F.col("_parsed")).select("partition", "offset", "value")
 
 
-def word_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Lines ``epoch_seconds,word[,...]``: ``word`` is the exact text after the first
-    comma up to the next (null without a comma); ``event_time`` is the first field
-    as epoch seconds when it is a whole number in range, else null."""
-    msgs = read_topic(spark, base, "word_lines")
+def words_from_messages(msgs: DataFrame) -> DataFrame:
+    """Lines ``epoch_seconds,word[,...]`` of a message table (batch or stream):
+    ``word`` is the exact text after the first comma up to the next (null without
+    a comma); ``event_time`` is the first field as epoch seconds when it is a
+    whole number in range, else null."""
     parts = F.split(F.col("value"), ",", 3)
     word = F.when(F.size(parts) >= 2, parts.getItem(1))
     secs = F.when(parts.getItem(0).rlike(WHOLE_NUMBER), parts.getItem(0).try_cast("bigint"))
     secs = F.when(F.abs(secs) <= F.lit(9_000_000_000_000), secs)
     return msgs.select("partition", "offset", "timestamp", word.alias("word"),
                        F.timestamp_seconds(secs).alias("event_time"))
+
+
+def word_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The word_lines topic as (partition, offset, timestamp, word, event_time)."""
+    return words_from_messages(read_topic(spark, base, "word_lines"))

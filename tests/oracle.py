@@ -35,6 +35,8 @@ def _norm(v):
         if v is pd.NaT:
             return None
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, datetime.datetime):
         return pd.Timestamp(v).tz_convert("UTC").tz_localize(None) if v.tzinfo else pd.Timestamp(v)
     if isinstance(v, datetime.date):
