@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runnel.functions.codecs import first_two_fields
 from runnel.functions.time import epoch_millis, epoch_millis_to_second, hour_start, tumbling
@@ -15,6 +16,8 @@ from runnel.operators.topk import top_k
 from runnel.sources.decoded import (CLICK_FIELDS, ORDER_FIELDS, PAGE_STATUS_FIELDS, PRODUCT_FIELDS,
                                     TIMED_ORDER_FIELDS, WATCH_FIELDS, behavior_events, decode_json, json_topic,
                                     word_lines)
+from runnel.sources.catalog import save_in_database
+from runnel.sources.sinks import as_messages, by_key, insert_by_position, json_value, round_robin, write_topic_files
 from runnel.sources.topics import from_offsets, offset_ranges, read_messages, read_topic
 
 
@@ -100,7 +103,7 @@ def behavior_csv_with_ts(spark: SparkSession, base: str) -> DataFrame:
     return behavior_events(spark, base)
 
 
-BEHAVIOR_SQL = """
+BEHAVIOR_CTE = """
 b_raw AS (SELECT "partition", "offset", timezone('UTC', "timestamp") AS ts, decode(value) AS v
           FROM topic_messages WHERE topic = 'user_behavior'),
 b_parts AS (SELECT *, string_split(v, ',') AS p FROM b_raw WHERE v IS NOT NULL),
@@ -114,7 +117,7 @@ behavior AS (SELECT "partition", "offset", TRY_CAST(f1 AS BIGINT) AS user_id, TR
      AND TRY_CAST(f1 AS BIGINT) IS NOT NULL AND TRY_CAST(f2 AS BIGINT) IS NOT NULL)
 """
 
-BEHAVIOR_CSV_WITH_TS_SQL = "WITH " + BEHAVIOR_SQL + "SELECT * FROM behavior"
+BEHAVIOR_CSV_WITH_TS_SQL = "WITH " + BEHAVIOR_CTE + "SELECT * FROM behavior"
 
 
 def study_behavior_filter(spark: SparkSession, base: str, needle: str = "study") -> DataFrame:
@@ -122,7 +125,7 @@ def study_behavior_filter(spark: SparkSession, base: str, needle: str = "study")
     return behavior_events(spark, base).where(F.col("behavior").contains(needle))
 
 
-STUDY_BEHAVIOR_FILTER_SQL = "WITH " + BEHAVIOR_SQL + "SELECT * FROM behavior WHERE contains(behavior, 'study')"
+STUDY_BEHAVIOR_FILTER_SQL = "WITH " + BEHAVIOR_CTE + "SELECT * FROM behavior WHERE contains(behavior, 'study')"
 
 
 def behavior_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -132,7 +135,7 @@ def behavior_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
 
 
-BEHAVIOR_HOURLY_COUNTS_SQL = "WITH " + BEHAVIOR_SQL + """
+BEHAVIOR_HOURLY_COUNTS_SQL = "WITH " + BEHAVIOR_CTE + """
 SELECT date_trunc('hour', ts) AS hour, behavior, COUNT(*) AS events, COUNT(DISTINCT user_id) AS users
 FROM behavior GROUP BY ALL
 """
@@ -166,8 +169,8 @@ SELECT "partition", "offset", user_id, page_id, status FROM ps WHERE status = 's
 
 
 def namespaced_page_status_table(spark: SparkSession, base: str) -> DataFrame:
-    """Every page-status message decoded (no filter), the rows kept in a named
-    database by :func:`runnel.sources.catalog.save_in_database`."""
+    """Every page-status message decoded (no filter); :func:`keep_page_status_table`
+    keeps these rows as a table of a named database."""
     ps = json_topic(spark, base, "page_status", PAGE_STATUS_FIELDS)
     return ps.select("partition", "offset", "user_id", "page_id", "status")
 
@@ -186,7 +189,7 @@ def exactly_twice_words(spark: SparkSession, base: str) -> DataFrame:
              .where(F.col("frequency") == 2))
 
 
-WORDS_SQL = """
+WORDS_CTE = """
 wl AS (SELECT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", decode(value) AS v
        FROM topic_messages WHERE topic = 'word_lines'),
 words AS (SELECT "partition", "offset", "timestamp", v,
@@ -196,7 +199,7 @@ words AS (SELECT "partition", "offset", "timestamp", v,
           FROM wl)
 """
 
-EXACTLY_TWICE_WORDS_SQL = "WITH " + WORDS_SQL + """
+EXACTLY_TWICE_WORDS_SQL = "WITH " + WORDS_CTE + """
 SELECT word, COUNT(*) AS frequency FROM words WHERE word IS NOT NULL GROUP BY word HAVING COUNT(*) = 2
 """
 
@@ -217,7 +220,7 @@ def exactly_twice_changelog(spark: SparkSession, base: str) -> DataFrame:
                           F.lit(2).cast("long").alias("frequency")))
 
 
-EXACTLY_TWICE_CHANGELOG_SQL = "WITH " + WORDS_SQL + """,
+EXACTLY_TWICE_CHANGELOG_SQL = "WITH " + WORDS_CTE + """,
 r AS (SELECT word, row_number() OVER (PARTITION BY word ORDER BY "timestamp", "partition", "offset") AS seq
       FROM words WHERE word IS NOT NULL)
 SELECT word, seq, seq = 2 AS flag, CAST(2 AS BIGINT) AS frequency FROM r WHERE seq IN (2, 3)
@@ -237,7 +240,7 @@ def word_count_10s(spark: SparkSession, base: str, window_seconds: int = 10) ->
              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "cnt"))
 
 
-WORD_COUNT_10S_SQL = "WITH " + WORDS_SQL + """
+WORD_COUNT_10S_SQL = "WITH " + WORDS_CTE + """
 SELECT timezone('UTC', time_bucket(INTERVAL 10 SECOND, et)) AS window_start,
        timezone('UTC', time_bucket(INTERVAL 10 SECOND, et)) + INTERVAL 10 SECOND AS window_end,
        word, COUNT(*) AS cnt
@@ -258,7 +261,7 @@ def late_words(spark: SparkSession, base: str, window_seconds: int = 10, delay_s
                     tumbling("event_time", window_seconds).start.alias("window_start"), "watermark")
 
 
-LATE_WORDS_SQL = "WITH " + WORDS_SQL + """,
+LATE_WORDS_SQL = "WITH " + WORDS_CTE + """,
 v AS (SELECT * FROM words WHERE word IS NOT NULL AND et IS NOT NULL),
 m AS (SELECT *, MAX(et) OVER (ORDER BY "timestamp", "partition", "offset"
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND AS wm FROM v)
@@ -277,7 +280,7 @@ def window_word_count_on_time(spark: SparkSession, base: str, window_seconds: in
              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "cnt"))
 
 
-WINDOW_WORD_COUNT_ON_TIME_SQL = "WITH " + WORDS_SQL + """,
+WINDOW_WORD_COUNT_ON_TIME_SQL = "WITH " + WORDS_CTE + """,
 v AS (SELECT * FROM words WHERE word IS NOT NULL AND et IS NOT NULL),
 m AS (SELECT *, MAX(et) OVER (ORDER BY "timestamp", "partition", "offset"
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND AS wm FROM v)
@@ -305,9 +308,9 @@ def user_5s_order_stats(spark: SparkSession, base: str, window_seconds: int = 5)
                      "totalCount", "maxMoney", "minMoney"))
 
 
-TIMED_ORDERS_SQL = _duck_topic("tord", "timed_orders", TIMED_ORDER_FIELDS)
+TIMED_ORDERS_CTE = _duck_topic("tord", "timed_orders", TIMED_ORDER_FIELDS)
 
-USER_5S_ORDER_STATS_SQL = "WITH " + TIMED_ORDERS_SQL + """
+USER_5S_ORDER_STATS_SQL = "WITH " + TIMED_ORDERS_CTE + """
 SELECT userId, make_timestamp((createTime - ((createTime % 5000) + 5000) % 5000) * 1000) AS window_start,
        make_timestamp((createTime - ((createTime % 5000) + 5000) % 5000 + 5000) * 1000) AS window_end,
        COUNT(orderId) AS totalCount, MAX(money) AS maxMoney, MIN(money) AS minMoney
@@ -320,7 +323,7 @@ def nonnull_count_per_user(spark: SparkSession, base: str) -> DataFrame:
     return timed_orders(spark, base).groupBy("userId").agg(F.count("money").alias("cnt"))
 
 
-NONNULL_COUNT_PER_USER_SQL = "WITH " + TIMED_ORDERS_SQL + """
+NONNULL_COUNT_PER_USER_SQL = "WITH " + TIMED_ORDERS_CTE + """
 SELECT userId, COUNT(money) AS cnt FROM tord GROUP BY userId
 """
 
@@ -331,7 +334,7 @@ def user_money_totals(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("money").alias("money_total"))
 
 
-USER_MONEY_TOTALS_SQL = "WITH " + TIMED_ORDERS_SQL + """
+USER_MONEY_TOTALS_SQL = "WITH " + TIMED_ORDERS_CTE + """
 SELECT userId, COUNT(*) AS orders, CAST(SUM(money) AS BIGINT) AS money_total FROM tord GROUP BY userId
 """
 
@@ -362,10 +365,10 @@ def click_watch_join(spark: SparkSession, base: str) -> DataFrame:
     return join_clicks_watches(clicks(spark, base), watches(spark, base))
 
 
-CLICKS_WATCHES_SQL = (_duck_topic("clk", "click_events", CLICK_FIELDS) + ",\n"
+CLICKS_WATCHES_CTE = (_duck_topic("clk", "click_events", CLICK_FIELDS) + ",\n"
                       + _duck_topic("wat", "watch_events", WATCH_FIELDS))
 
-CLICK_WATCH_JOIN_SQL = "WITH " + CLICKS_WATCHES_SQL + """
+CLICK_WATCH_JOIN_SQL = "WITH " + CLICKS_WATCHES_CTE + """
 SELECT clk."partition" AS click_partition, clk."offset" AS click_offset, wat."partition" AS watch_partition,
        wat."offset" AS watch_offset, clk.id AS sourceId, wat.referenceName
 FROM clk JOIN wat ON clk.id = wat.id
@@ -385,7 +388,7 @@ def click_watch_interval_join(spark: SparkSession, base: str, bound_seconds: flo
                     "click_time", "watch_time", "referenceName")
 
 
-CLICK_WATCH_INTERVAL_JOIN_SQL = "WITH " + CLICKS_WATCHES_SQL + """
+CLICK_WATCH_INTERVAL_JOIN_SQL = "WITH " + CLICKS_WATCHES_CTE + """
 SELECT clk."partition" AS click_partition, clk."offset" AS click_offset, wat."partition" AS watch_partition,
        wat."offset" AS watch_offset, clk.id AS id, make_timestamp(clk.click_timestamp * 1000) AS click_time,
        make_timestamp(wat.watch_timestamp * 1000) AS watch_time, wat.referenceName
@@ -442,10 +445,10 @@ def order_product_detail(spark: SparkSession, base: str) -> DataFrame:
                     F.col("product_id").alias("producer_id"), "price", "order_create_time", "product_create_time")
 
 
-ORDERS_PRODUCTS_SQL = (_duck_topic("ord", "order_events", ORDER_FIELDS) + ",\n"
+ORDERS_PRODUCTS_CTE = (_duck_topic("ord", "order_events", ORDER_FIELDS) + ",\n"
                        + _duck_topic("prd", "product_events", PRODUCT_FIELDS))
 
-ORDER_PRODUCT_DETAIL_SQL = "WITH " + ORDERS_PRODUCTS_SQL + """
+ORDER_PRODUCT_DETAIL_SQL = "WITH " + ORDERS_PRODUCTS_CTE + """
 SELECT ord."partition" AS order_partition, ord."offset" AS order_offset, prd."partition" AS product_partition,
        prd."offset" AS product_offset, ord.order_id, prd.product_id AS producer_id, prd.price,
        ord.create_time AS order_create_time, prd.create_time AS product_create_time
@@ -462,7 +465,7 @@ def order_product_within_30s(spark: SparkSession, base: str, bound_seconds: floa
                     "product_proctime")
 
 
-ORDER_PRODUCT_WITHIN_30S_SQL = "WITH " + ORDERS_PRODUCTS_SQL + """
+ORDER_PRODUCT_WITHIN_30S_SQL = "WITH " + ORDERS_PRODUCTS_CTE + """
 SELECT ord."partition" AS order_partition, ord."offset" AS order_offset, prd."partition" AS product_partition,
        prd."offset" AS product_offset, ord.order_id, prd.product_id, prd.price,
        ord.create_time AS order_create_time, prd.create_time AS product_create_time,
@@ -514,7 +517,7 @@ def order_price_as_of(spark: SparkSession, base: str) -> DataFrame:
                     F.when(found, F.col("price")).alias("price"), F.when(found, F.col("price_time")).alias("price_time"))
 
 
-ORDER_PRICE_AS_OF_SQL = "WITH " + ORDERS_PRODUCTS_SQL + """,
+ORDER_PRICE_AS_OF_SQL = "WITH " + ORDERS_PRODUCTS_CTE + """,
 o AS (SELECT "partition" AS order_partition, "offset" AS order_offset, order_id, product_id,
              coalesce(try_strptime(create_time, '%Y-%m-%d %H:%M:%S'), try_strptime(create_time, '%Y-%m-%dT%H:%M:%SZ')) AS order_time
       FROM ord WHERE order_id IS NOT NULL),
@@ -528,3 +531,56 @@ c AS (SELECT o.*, pv.price, pv.price_time,
       FROM o LEFT JOIN pv ON o.product_id = pv.product_id AND pv.price_time <= o.order_time)
 SELECT order_partition, order_offset, order_id, product_id, order_time, price, price_time FROM c WHERE rn = 1
 """
+
+
+# -- publishing and catalog jobs ----------------------------------------------------------
+
+# Sink of order details, bound by position: the product id lands in producer_id.
+ORDER_DETAIL_SINK = ("order_id string, producer_id string, price decimal(38,18), "
+                     "order_create_time string, product_create_time string")
+
+
+def forward_success_pages(spark: SparkSession, base: str, out_path: str, partitions: int = 4) -> DataFrame:
+    """Write the 'success' page-status rows as JSON messages to an output topic,
+    spread round-robin over its partitions; returns the written messages."""
+    rows = page_success_forward(spark, base)
+    msgs = as_messages(round_robin(rows.select(F.lit(None).cast("string").alias("key"),
+                                               json_value(["user_id", "page_id", "status"]).alias("value")),
+                                   partitions), "page_status_success")
+    write_topic_files(msgs, out_path, "overwrite")
+    return spark.read.parquet(out_path)
+
+
+def publish_order_details(spark: SparkSession, base: str, out_path: str, partitions: int = 4,
+                          within_seconds: float | None = None) -> DataFrame:
+    """Write joined order details as JSON messages to the order_detail topic,
+    inserting into the sink's columns by position."""
+    if within_seconds is None:
+        detail = order_product_detail(spark, base).drop(
+            "order_partition", "order_offset", "product_partition", "product_offset")
+        sink = StructType.fromDDL(ORDER_DETAIL_SINK)
+        rows = insert_by_position(detail, sink)
+    else:
+        rows = order_product_within_30s(spark, base, within_seconds).drop(
+            "order_partition", "order_offset", "product_partition", "product_offset")
+    msgs = rows.select(F.col("order_id").alias("key"), json_value(rows.columns).alias("value"))
+    write_topic_files(as_messages(by_key(msgs, "key", partitions), "order_detail"), out_path, "overwrite")
+    return spark.read.parquet(out_path)
+
+
+def keep_page_status_table(spark: SparkSession, base: str, database: str, table: str = "page_status",
+                           comment: str = "", properties: dict[str, str] | None = None) -> DataFrame:
+    """Save the decoded page-status topic as ``database.table`` and scan it back."""
+    return save_in_database(spark, namespaced_page_status_table(spark, base), database, table, comment,
+                            properties)
+
+
+def register_click_tables(spark: SparkSession, base: str, database: str) -> None:
+    """Keep the decoded click and watch topics as tables of one database."""
+    save_in_database(spark, clicks(spark, base), database, "click_events")
+    save_in_database(spark, watches(spark, base), database, "watch_events")
+
+
+def click_watch_join_from_catalog(spark: SparkSession, database: str) -> DataFrame:
+    """The click-watch join reading both topics by qualified table names."""
+    return join_clicks_watches(spark.table(f"`{database}`.click_events"), spark.table(f"`{database}`.watch_events"))

@@ -11,6 +11,7 @@ from runnel.operators.lateness import flag_late
 from runnel.operators.running import running_sum
 from runnel.operators.topk import top_k
 from runnel.operators.trailing import trailing_range_sum
+from runnel.sources.sinks import as_messages, by_key, json_value, write_topic_files
 from runnel.sources.transfers import MESSAGE_KEY, read_transfers, transfer_messages
 
 HOUR = 3600
@@ -443,3 +444,20 @@ def transfer_wire_messages(transfers: DataFrame) -> DataFrame:
 def transfers_json_publish(spark: SparkSession, base: str) -> DataFrame:
     """Each transfer message once, re-encoded as a keyed JSON message."""
     return transfer_wire_messages(transfer_messages(spark, base, PUBLISHED_FIELDS))
+
+
+def publish_transfers(spark: SparkSession, base: str, out_path: str, partitions: int = 12) -> DataFrame:
+    """Write the transfers again as keyed JSON messages; all messages of an
+    account share a partition."""
+    msgs = by_key(transfers_json_publish(spark, base), "key", partitions)
+    write_topic_files(as_messages(msgs, "transfers"), out_path, "overwrite")
+    return spark.read.parquet(out_path)
+
+
+def publish_alerts(spark: SparkSession, base: str, out_path: str, limit: int = 1_000_000,
+                   partitions: int = 4) -> DataFrame:
+    """Write trailing-hour alerts as JSON messages keyed by account."""
+    alerts = trailing_hour_alerts(spark, base, limit)
+    msgs = alerts.select(F.col("account").alias("key"), json_value(alerts.columns).alias("value"))
+    write_topic_files(as_messages(by_key(msgs, "key", partitions), "transfer_alerts"), out_path, "overwrite")
+    return spark.read.parquet(out_path)

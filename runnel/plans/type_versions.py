@@ -13,7 +13,7 @@ from runnel.sources.transfers import read_transfers, transfer_messages
 from runnel.sources.type_log import latest_per_key, read_type_log, type_versions
 
 # DuckDB view of the type topic decoded like the Spark reader, shared by the SQL below.
-TYPE_MESSAGES_SQL = """
+TYPE_MESSAGES_CTE = """
 types AS (
   SELECT "partition", "offset", "timestamp", decode(key) AS key_text, decode(value) AS value_text,
     CASE WHEN json_type(decode(key), '$.tran_type_id') IN ('UBIGINT', 'BIGINT')
@@ -37,7 +37,7 @@ def type_table_latest(spark: SparkSession, base: str) -> DataFrame:
     return latest.where(~F.col("deleted")).select("tran_type_id", "tran_type_name", "update_time")
 
 
-TYPE_TABLE_LATEST_SQL = "WITH " + TYPE_MESSAGES_SQL + """,
+TYPE_TABLE_LATEST_SQL = "WITH " + TYPE_MESSAGES_CTE + """,
 l AS (SELECT *, row_number() OVER (PARTITION BY tran_type_id ORDER BY "partition" DESC, "offset" DESC) AS rn
       FROM types WHERE tran_type_id IS NOT NULL)
 SELECT tran_type_id, tran_type_name, update_time FROM l WHERE rn = 1 AND NOT deleted
@@ -54,7 +54,7 @@ def type_version_history(spark: SparkSession, base: str) -> DataFrame:
                     "deleted", F.when(~F.col("deleted"), F.col("tran_type_name")).alias("tran_type_name"))
 
 
-TYPE_VERSION_HISTORY_SQL = "WITH " + TYPE_MESSAGES_SQL + """,
+TYPE_VERSION_HISTORY_SQL = "WITH " + TYPE_MESSAGES_CTE + """,
 v AS (SELECT *, CASE WHEN deleted THEN timezone('UTC', "timestamp") ELSE update_time END AS vt
       FROM types WHERE tran_type_id IS NOT NULL)
 SELECT tran_type_id, "partition", "offset", vt AS valid_from,
@@ -81,7 +81,7 @@ def write_compacted_topic(spark: SparkSession, base: str, out_path: str) -> None
         .partitionBy("partition").parquet(out_path)
 
 
-TYPE_TOPIC_COMPACTION_SQL = "WITH " + TYPE_MESSAGES_SQL + """,
+TYPE_TOPIC_COMPACTION_SQL = "WITH " + TYPE_MESSAGES_CTE + """,
 l AS (SELECT *, row_number() OVER (PARTITION BY tran_type_id ORDER BY "partition" DESC, "offset" DESC) AS rn
       FROM types WHERE tran_type_id IS NOT NULL)
 SELECT tran_type_id, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
@@ -104,7 +104,7 @@ def transfer_type_latest(spark: SparkSession, base: str) -> DataFrame:
                          "tran_type_name", "update_time")
 
 
-TRANSFER_TYPE_LATEST_SQL = "WITH " + TYPE_MESSAGES_SQL + """,
+TRANSFER_TYPE_LATEST_SQL = "WITH " + TYPE_MESSAGES_CTE + """,
 l AS (SELECT *, row_number() OVER (PARTITION BY tran_type_id ORDER BY "partition" DESC, "offset" DESC) AS rn
       FROM types WHERE tran_type_id IS NOT NULL),
 cur AS (SELECT tran_type_id, tran_type_name, update_time FROM l WHERE rn = 1 AND NOT deleted),
@@ -140,7 +140,7 @@ def transfer_type_as_of(spark: SparkSession, base: str) -> DataFrame:
                     F.when(found, F.col("update_time")).alias("update_time"))
 
 
-TYPE_AS_OF_SQL = "WITH " + TYPE_MESSAGES_SQL + """,
+TYPE_AS_OF_CTE = "WITH " + TYPE_MESSAGES_CTE + """,
 v AS (SELECT tran_type_id, "partition" AS p, "offset" AS o, deleted, tran_type_name, update_time,
              CASE WHEN deleted THEN timezone('UTC', "timestamp") ELSE update_time END AS vt
       FROM types WHERE tran_type_id IS NOT NULL),
@@ -152,7 +152,7 @@ c AS (SELECT f.*, v.deleted, v.tran_type_name, v.update_time, v.vt,
 a AS (SELECT *, vt IS NOT NULL AND NOT deleted AS found FROM c WHERE rn = 1)
 """
 
-TRANSFER_TYPE_AS_OF_SQL = TYPE_AS_OF_SQL + """
+TRANSFER_TYPE_AS_OF_SQL = TYPE_AS_OF_CTE + """
 SELECT msg_partition, msg_offset, trans_id, tran_type_id, timezone('UTC', trans_date_time) AS trans_date_time,
        CASE WHEN found THEN tran_type_id END AS type_id,
        CASE WHEN found THEN tran_type_name END AS tran_type_name,
@@ -171,7 +171,7 @@ def daily_type_name_totals(spark: SparkSession, base: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount").alias("amount_sum")))
 
 
-DAILY_TYPE_NAME_TOTALS_SQL = TYPE_AS_OF_SQL + """
+DAILY_TYPE_NAME_TOTALS_SQL = TYPE_AS_OF_CTE + """
 SELECT CAST(timezone('UTC', trans_date_time) AS DATE) AS day, tran_direct,
        CASE WHEN found THEN tran_type_name END AS tran_type_name,
        COUNT(*) AS transfers, CAST(SUM(amount) AS BIGINT) AS amount_sum
@@ -191,7 +191,7 @@ def orphan_type_transfers(spark: SparkSession, base: str) -> DataFrame:
     return j.select(*FACT_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-ORPHAN_TYPE_TRANSFERS_SQL = TYPE_AS_OF_SQL + """,
+ORPHAN_TYPE_TRANSFERS_SQL = TYPE_AS_OF_CTE + """,
 known AS (SELECT DISTINCT tran_type_id FROM types WHERE tran_type_id IS NOT NULL),
 r AS (SELECT a.*, CASE
         WHEN a.tran_type_id IS NULL THEN 'null_type'

@@ -64,7 +64,17 @@ def _norm(v):
 
 def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in df[columns].itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _sort_key(x):
+    if x is None:
+        return (0,)
+    if isinstance(x, tuple):
+        return (2, tuple(_sort_key(e) for e in x))
+    if isinstance(x, (int, float)) and not isinstance(x, bool):
+        return (1, "num", x)
+    return (1, str(type(x)), x)
 
 
 def assert_same(spark_df, base: str, sql: str) -> None:
