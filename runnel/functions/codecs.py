@@ -80,6 +80,6 @@ def first_two_fields(text: Column) -> tuple[Column, Column]:
     """Text before the first comma (or the whole line), and the text after it up
     to the next comma (null when the line has no comma)."""
     parts = F.split(text, ",", 3)
-    first = parts.getItem(0)
-    second = F.when(F.size(parts) >= 2, parts.getItem(1))
+    first = F.get(parts, 0)
+    second = F.when(F.size(parts) >= 2, F.get(parts, 1))
     return first, second

@@ -54,7 +54,7 @@ def decode_csv(msgs: DataFrame, fields: list[tuple[str, str]], keep: list[str] |
     parts = F.split(F.col("value"), ",", -1)
     cols, ok = [], F.col("value").isNotNull() & (F.size(parts) == len(fields))
     for i, (name, dtype) in enumerate(fields):
-        raw = csv_field(parts.getItem(i))
+        raw = csv_field(F.get(parts, i))
         if dtype in ("int", "bigint"):
             val = F.when(raw.rlike(WHOLE_NUMBER), raw.try_cast(dtype))
             ok = ok & val.isNotNull()
@@ -83,8 +83,8 @@ def words_from_messages(msgs: DataFrame) -> DataFrame:
     a comma); ``event_time`` is the first field as epoch seconds when it is a
     whole number in range, else null."""
     parts = F.split(F.col("value"), ",", 3)
-    word = F.when(F.size(parts) >= 2, parts.getItem(1))
-    secs = F.when(parts.getItem(0).rlike(WHOLE_NUMBER), parts.getItem(0).try_cast("bigint"))
+    word = F.when(F.size(parts) >= 2, F.get(parts, 1))
+    secs = F.when(F.get(parts, 0).rlike(WHOLE_NUMBER), F.get(parts, 0).try_cast("bigint"))
     secs = F.when(F.abs(secs) <= F.lit(9_000_000_000_000), secs)
     return msgs.select("partition", "offset", "timestamp", word.alias("word"),
                        F.timestamp_seconds(secs).alias("event_time"))
