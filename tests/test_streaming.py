@@ -128,9 +128,9 @@ def test_history_merge_closes_current_versions(spark, sf_small, scratch_dir):
 
 def test_namespaced_table(spark, sf_small):
     df = topics.namespaced_page_status_table(spark, sf_small)
-    back = save_in_database(spark, df, "ops_pages", "page_status", "decoded page status", {"owner": "ops"})
+    back = save_in_database(spark, df, "ops_pages", "page_status", "decoded page status", {"team": "ops"})
     assert back.count() == df.count()
     ns = list_namespace(spark, "ops_pages")
     assert "ops_pages" in ns["databases"] and "page_status" in ns["tables"]
     props = spark.sql("DESCRIBE DATABASE EXTENDED ops_pages").collect()
-    assert any("owner" in str(r) for r in props)
+    assert any("team" in str(r) for r in props)
