@@ -31,11 +31,14 @@ def trailing_range_sum(df: DataFrame, keys: list[str], time_col: str, value_col:
     frame_us = int(frame_seconds) * 1_000_000
     t_us = micros(time_col)
     base = df.filter(F.col(time_col).isNotNull()).withColumn("_t", t_us)
-    base = base.withColumn("_bucket", F.floor(F.col("_t") / F.lit(frame_us)).cast("long"))
-    home = base.withColumn("_home", F.lit(True))
-    context = (base.withColumn("_bucket", F.col("_bucket") + 1)
-                   .withColumn("_home", F.lit(False)))
-    both = home.unionByName(context).repartition(*keys, "_bucket")
+    bucket = F.floor(F.col("_t") / F.lit(frame_us)).cast("long")
+    # Each row once in its own bucket (home) and once in the next bucket as frame
+    # context; one scan feeds both copies.
+    both = (base.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1))))
+                .withColumn("_bucket", bucket + F.col("_shift"))
+                .withColumn("_home", F.col("_shift") == 0)
+                .drop("_shift")
+                .repartition(*keys, "_bucket"))
     if copy_key:
         dedup = Window.partitionBy(*keys, "_bucket", "_home", *copy_key).orderBy(*copy_key)
         both = both.withColumn("_copy", F.row_number().over(dedup)).filter(F.col("_copy") == 1).drop("_copy")

@@ -21,10 +21,13 @@ def read_transfers(spark: SparkSession, base: str, table: str = "transfers") ->
 def distinct_transfers(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per message: rows equal in (msg_partition, msg_offset) are copies.
 
-    Columns are pruned first so the dedup shuffle carries only what the job needs.
+    Copies are identical rows, so a ``distinct`` over the pruned columns keeps
+    one per message: it runs as a hash aggregate with map-side combining, and
+    later filters are pushed below it into the scan. Columns are pruned first so
+    the shuffle carries only what the job needs.
     """
     cols = list(dict.fromkeys((columns or PAYLOAD_COLUMNS + MESSAGE_COLUMNS) + MESSAGE_KEY))
-    return df.select(*cols).dropDuplicates(MESSAGE_KEY)
+    return df.select(*cols).distinct()
 
 
 def transfer_messages(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
