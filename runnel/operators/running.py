@@ -36,8 +36,10 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], bucket: C
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_n0"),
         F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_s0"),
         F.coalesce(F.sum("_bnn").over(before), F.lit(0)).alias("_nn0"))
-    # Null keys must meet their bucket summary, so join on null-safe equality.
-    cond = [rows[k].eqNullSafe(starts[k]) for k in keys] + [rows["_b"] == starts["_b"]]
+    # Null-safe equality lets null keys meet their summary, and keeps the optimizer
+    # from adding not-null filters to one side only, so both sides share one scan
+    # and one deduplicating exchange.
+    cond = [rows[k].eqNullSafe(starts[k]) for k in keys + ["_b"]]
     joined = rows.join(starts, cond, "inner").select(
         rows["*"], starts["_n0"], starts["_s0"], starts["_nn0"])
     w = (Window.partitionBy(*keys, "_b").orderBy(*order_cols)
@@ -68,8 +70,31 @@ def running_max_before(df: DataFrame, order_cols: list[str], bucket: Column, val
     # One row per bucket: the prefix over buckets is small however large the input.
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     starts = summary.select("_b", F.max("_bmax").over(before).alias("_m0"))
-    joined = rows.join(starts, "_b", "inner")
+    joined = rows.join(starts, rows["_b"].eqNullSafe(starts["_b"]), "inner").drop(starts["_b"])
     w = (Window.partitionBy("_b").orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, -1))
     return (joined.withColumn(out_col, F.greatest(F.col("_m0"), F.max(value_col).over(w)))
                   .drop("_b", "_m0"))
+
+
+def next_in_order(df: DataFrame, keys: list[str], order_cols: list[str], bucket: Column, value_col: str,
+                  out_col: str) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the next row of the same key in
+    ``order_cols`` order (null for the last), like ``lead`` over the key.
+
+    Rows are windowed within (key, bucket); the last row of a bucket takes the
+    first value of the key's next non-empty bucket from a small per-bucket
+    summary, so a key with many rows is spread over its buckets.
+    """
+    rows = df.withColumn("_b", bucket)
+    w = Window.partitionBy(*keys, "_b").orderBy(*order_cols)
+    rows = (rows.withColumn("_lead", F.lead(value_col).over(w))
+                .withColumn("_has_next", F.lead(F.lit(1)).over(w).isNotNull()))
+    first = rows.groupBy(*keys, "_b").agg(F.min(F.struct(*order_cols, value_col)).alias("_first"))
+    nxt = first.select(*keys, "_b", F.lead(F.col(f"_first.{value_col}")).over(
+        Window.partitionBy(*keys).orderBy("_b")).alias("_next_bucket_first"))
+    cond = [rows[k].eqNullSafe(nxt[k]) for k in keys + ["_b"]]
+    joined = rows.join(nxt, cond, "inner").select(rows["*"], nxt["_next_bucket_first"])
+    return (joined.withColumn(out_col, F.when(F.col("_has_next"), F.col("_lead"))
+                              .otherwise(F.col("_next_bucket_first")))
+                  .drop("_b", "_lead", "_has_next", "_next_bucket_first"))

@@ -275,3 +275,13 @@ def test_json_publish_round_trips(spark, sf_small):
                       "v.tran_direct", "v.target_account", "v.tran_type_id")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, src.collect()), key=repr)
     assert pub.where(F.col("key").isNull() != F.col("value").contains('"account":null')).count() == 0
+
+
+def test_next_in_order_across_buckets_matches_lead(spark):
+    from runnel.operators.running import next_in_order
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["hot", "hot", "hot", "a", None]), i, rnd.randint(0, 10**6)) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, pos long, v long")
+    got = next_in_order(df, ["k"], ["pos"], F.floor(F.col("pos") / 7), "v", "nxt")
+    want = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("k").orderBy("pos")))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

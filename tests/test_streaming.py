@@ -134,3 +134,44 @@ def test_namespaced_table(spark, sf_small):
     assert "ops_pages" in ns["databases"] and "page_status" in ns["tables"]
     props = spark.sql("DESCRIBE DATABASE EXTENDED ops_pages").collect()
     assert any("team" in str(r) for r in props)
+
+
+def test_trailing_sum_stream_equals_batch_for_on_time_rows(spark, sf_small, scratch_dir):
+    from runnel.streaming.stateful import trailing_sum_stream
+    t = transfers.transfer_messages(spark, sf_small).where("tran_direct = 'out'")
+    # Feed in event-time order, one day per file, so no row is late; a far-future
+    # row then moves the watermark past every real row.
+    t = t.withColumn("_slice", F.date_trunc("day", "trans_date_time")).where("trans_date_time is not null")
+    _land_batches(spark, t, f"{scratch_dir}/in", "_slice", 8)
+    closing = [transfer(10**9, 4_000_000_000, "zz", 1)]
+    spark.createDataFrame(closing, TRANSFER_DDL).withColumn("_slice", F.lit(None).cast("timestamp")) \
+        .coalesce(1).write.parquet(f"{scratch_dir}/in/zz_closing")
+    stream = _files_stream(spark, f"{scratch_dir}/in", t.schema)
+    q = write_stream(trailing_sum_stream(stream), f"{scratch_dir}/out", f"{scratch_dir}/cp")
+    q.awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/out").where("account <> 'zz' or account is null")
+                     .collect()), key=repr)
+    want = sorted(map(tuple, transfers.outgoing_trailing_hour(t.drop("_slice")).collect()), key=repr)
+    assert got == want and len(got) > 0
+
+
+def test_stream_jobs_equal_their_batch_definitions(spark, sf_small):
+    from runnel.streaming import jobs
+    from runnel.sources.transfers import PAYLOAD_COLUMNS, MESSAGE_COLUMNS
+
+    def same(a, b):
+        return sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+    landed = jobs.resumable_transfer_landing(spark, sf_small)
+    cols = PAYLOAD_COLUMNS + MESSAGE_COLUMNS
+    batch = transfers.transfer_messages(spark, sf_small).select(*cols, F.to_date("trans_date_time").alias("event_date"))
+    assert same(landed.select(*cols, "event_date"), batch)
+    assert same(jobs.stream_exactly_twice_words(spark, sf_small), topics.exactly_twice_changelog(spark, sf_small))
+    assert same(jobs.member_upsert_table_stream(spark, sf_small), changes.member_table_state(spark, sf_small))
+    assert same(jobs.stream_running_account_total(spark, sf_small),
+                transfers.running_account_total_changelog(spark, sf_small))
+    assert same(jobs.stream_transfer_type_as_of(spark, sf_small), type_versions.transfer_type_as_of(spark, sf_small))
+    early = jobs.daily_totals_early_results(spark, sf_small)
+    final = early.groupBy("window_start", "tran_direct").agg(F.max_by("running_total", "batch_id").alias("t"))
+    daily = transfers.daily_direction_totals(spark, sf_small).select("window_start", "tran_direct", "one_day_amount_sum")
+    assert same(final, daily)
