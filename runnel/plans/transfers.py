@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runnel.functions.text import normalize_account, normalize_direction
 from runnel.functions.time import hour_start, tumbling, utc_day
@@ -11,7 +12,7 @@ from runnel.operators.lateness import flag_late
 from runnel.operators.running import running_sum
 from runnel.operators.topk import top_k
 from runnel.operators.trailing import trailing_range_sum
-from runnel.sources.sinks import as_messages, by_key, json_value, write_topic_files
+from runnel.sources.sinks import as_messages, by_key, insert_by_position, json_value, write_topic_files
 from runnel.sources.transfers import MESSAGE_KEY, read_transfers, transfer_messages
 
 HOUR = 3600
@@ -446,10 +447,15 @@ def transfers_json_publish(spark: SparkSession, base: str) -> DataFrame:
     return transfer_wire_messages(transfer_messages(spark, base, PUBLISHED_FIELDS))
 
 
+# Sink of the republished transfer topic; query columns bind to it by position.
+TRANSFER_TOPIC_SINK = "msg_partition int, msg_offset bigint, key string, value string"
+
+
 def publish_transfers(spark: SparkSession, base: str, out_path: str, partitions: int = 12) -> DataFrame:
-    """Write the transfers again as keyed JSON messages; all messages of an
-    account share a partition."""
-    msgs = by_key(transfers_json_publish(spark, base), "key", partitions)
+    """Write the transfers again as keyed JSON messages, binding the sink's
+    columns by position; all messages of an account share a partition."""
+    rows = insert_by_position(transfers_json_publish(spark, base), StructType.fromDDL(TRANSFER_TOPIC_SINK))
+    msgs = by_key(rows, "key", partitions)
     write_topic_files(as_messages(msgs, "transfers"), out_path, "overwrite")
     return spark.read.parquet(out_path)
 
@@ -461,3 +467,12 @@ def publish_alerts(spark: SparkSession, base: str, out_path: str, limit: int = 1
     msgs = alerts.select(F.col("account").alias("key"), json_value(alerts.columns).alias("value"))
     write_topic_files(as_messages(by_key(msgs, "key", partitions), "transfer_alerts"), out_path, "overwrite")
     return spark.read.parquet(out_path)
+
+
+def late_transfer_counts(spark: SparkSession, base: str, delay_seconds: int = 10) -> DataFrame:
+    """Number of late transfers per arrival hour: what a stream with this
+    watermark would drop in each hour of its runs."""
+    late = late_transfers(spark, base, delay_seconds).join(
+        transfer_messages(spark, base, ["msg_timestamp"]), ["msg_partition", "msg_offset"])
+    return late.groupBy(F.date_trunc("hour", "msg_timestamp").alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("late_rows"))
