@@ -10,6 +10,27 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Declared schemas of the landed tables. Reading with them keeps jobs on the
+# types they were written for, whatever the files were written with.
+MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+ROW_IMAGE = ("struct<id:bigint,name:string,email:string,tier:string,balance:bigint,updated_at:timestamp,"
+             "note:string>")
+SCHEMAS = {
+    "transfers": ("trans_id bigint, trans_date_time timestamp, account string, amount bigint, tran_direct string, "
+                  "target_account string, tran_type_id int, memo string, msg_partition int, msg_offset bigint, "
+                  "msg_timestamp timestamp"),
+    "tran_type_log": MESSAGE_SCHEMA,
+    "topic_messages": MESSAGE_SCHEMA,
+    "row_changes": (f"before {ROW_IMAGE}, after {ROW_IMAGE}, "
+                    "source struct<db:string,table:string,file:string,pos:bigint,row:int,snapshot:string>, "
+                    "op string, ts_ms bigint"),
+}
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base``; columns are pruned by later selects."""
-    return spark.read.parquet(table_path(base, name))
+    """Read table ``name`` from ``base`` with its declared schema when it has one;
+    columns are pruned by later selects."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(base, name))
