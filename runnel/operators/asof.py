@@ -46,17 +46,56 @@ def validity_intervals(versions: DataFrame, key: str, time_col: str, tiebreak: l
 
 
 def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time: str,
-              key: str, payload: list[str], max_broadcast_rows: int = 1_000_000) -> DataFrame:
+              key: str, payload: list[str], max_broadcast_rows: int = 1_000_000,
+              bucket_seconds: int = 86_400) -> DataFrame:
     """Left-join each fact to the interval of its key that holds its time.
 
     Adds ``kind`` (null when the key is unknown or the fact's key or time is
     null) and the ``payload`` columns of the matched interval. Exactly one row
-    per fact.
+    per fact, and no fact is compared with more than the intervals of its key
+    that overlap its time bucket:
+
+    - a one-row-per-key summary (end of the stretch before the first version,
+      start and payload of the open last interval) settles every fact before
+      the first or at or after the last version with a plain equi-join;
+    - the remaining facts join the closed intervals, copied into each
+      ``bucket_seconds`` bucket they overlap, on (key, bucket) plus the range.
+
+    Either side built from the intervals is broadcast only when its row count
+    is checked to be at most ``max_broadcast_rows``.
     """
-    iv = intervals.select(F.col(key).alias("_iv_key"), "valid_from", "valid_to", "kind", *payload)
-    t = facts[fact_time]
-    cond = ((facts[fact_key] == F.col("_iv_key"))
-            & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))
-            & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
-    joined = join_dimension(facts, iv, cond, "left", max_broadcast_rows)
-    return joined.drop("_iv_key", "valid_from", "valid_to")
+    width = int(bucket_seconds) * 1_000_000
+    iv = intervals.select(F.col(key).alias("_k"), "valid_from", "valid_to", "kind", *payload)
+    last = F.max(F.when(F.col("valid_to").isNull() & (F.col("kind") != F.lit(BEFORE_FIRST)),
+                        F.struct(F.col("valid_from").alias("f"), F.col("kind").alias("kind"),
+                                 *[F.col(c).alias(c) for c in payload])))
+    summary = iv.groupBy("_k").agg(
+        F.max(F.when(F.col("kind") == F.lit(BEFORE_FIRST), F.col("valid_to"))).alias("_first"),
+        last.alias("_last"))
+    t = F.col(fact_time)
+    with_summary = join_dimension(facts, summary, facts[fact_key] == F.col("_k"), "left", max_broadcast_rows)
+    settled_kind = (F.when(F.col("_k").isNull() | t.isNull(), F.lit(None))
+                     .when(F.col("_first").isNull() & F.col("_last").isNull(), F.lit(BEFORE_FIRST))
+                     .when(F.col("_first").isNotNull() & (t < F.col("_first")), F.lit(BEFORE_FIRST))
+                     .when(F.col("_last").isNotNull() & (t >= F.col("_last.f")), F.col("_last.kind")))
+    middle = F.col("_k").isNotNull() & t.isNotNull() & settled_kind.isNull()
+    classified = with_summary.withColumn("_mid", middle).withColumn("kind", settled_kind)
+    outer = classified.where(~F.col("_mid")).select(
+        *facts.columns, "kind",
+        *[F.when(F.col("kind").isNotNull() & (F.col("kind") != F.lit(BEFORE_FIRST)), F.col(f"_last.{c}")).alias(c)
+          for c in payload])
+    closed = iv.where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull()
+                      & (F.col("valid_from") < F.col("valid_to")))
+    b_from = F.floor(F.unix_micros("valid_from") / F.lit(width)).cast("long")
+    b_to = F.floor((F.unix_micros("valid_to") - F.lit(1)) / F.lit(width)).cast("long")
+    closed = closed.withColumn("_b", F.explode(F.sequence(b_from, b_to))).select(
+        F.col("_k").alias("_ck"), "_b", F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"),
+        F.col("kind").alias("_ckind"), *[F.col(c).alias(f"_c_{c}") for c in payload])
+    mid = (classified.where(F.col("_mid")).select(*facts.columns, F.col("_k"))
+                     .withColumn("_fb", F.floor(F.unix_micros(fact_time) / F.lit(width)).cast("long")))
+    cond = ((mid["_k"] == closed["_ck"]) & (mid["_fb"] == closed["_b"])
+            & (closed["_vf"] <= mid[fact_time]) & (mid[fact_time] < closed["_vt"]))
+    matched = join_dimension(mid, closed, cond, "inner", max_broadcast_rows).select(
+        *[mid[c] for c in facts.columns], F.col("_ckind").alias("kind"),
+        *[F.col(f"_c_{c}").alias(c) for c in payload])
+    return outer.unionByName(matched)

@@ -285,3 +285,29 @@ def test_next_in_order_across_buckets_matches_lead(spark):
     got = next_in_order(df, ["k"], ["pos"], F.floor(F.col("pos") / 7), "v", "nxt")
     want = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("k").orderBy("pos")))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_asof_join_matches_brute_force_with_small_buckets(spark):
+    rnd = random.Random(17)
+    versions = []
+    for i in range(120):
+        k = rnd.choice([1, 1, 1, 2, 3])
+        versions.append((k, ts(rnd.randint(0, 5000)), i, rnd.random() < 0.2, f"n{i}"))
+    facts = [(rnd.choice([1, 2, 3, 4, None]), None if rnd.random() < 0.05 else ts(rnd.randint(-100, 6000)), j)
+             for j in range(400)]
+    vdf = spark.createDataFrame(versions, "k int, vt timestamp, o int, deleted boolean, name string")
+    fdf = spark.createDataFrame(facts, "k int, t timestamp, fid int")
+    iv = validity_intervals(vdf, "k", "vt", ["o"], known_keys=vdf.select("k"))
+    got = {r.fid: (r.kind, r.name if r.kind == "version" else None)
+           for r in asof_join(fdf, iv, "k", "t", "k", ["name"], bucket_seconds=300).collect()}
+    assert len(got) == len(facts)
+    for k, t, fid in facts:
+        if k is None or t is None or k not in {v[0] for v in versions}:
+            assert got[fid] == (None, None)
+            continue
+        older = [v for v in versions if v[0] == k and v[1] <= t]
+        if not older:
+            assert got[fid] == ("before_first", None)
+            continue
+        best = max(older, key=lambda v: (v[1], v[2]))
+        assert got[fid] == (("delete", None) if best[3] else ("version", best[4]))
