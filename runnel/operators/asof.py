@@ -47,7 +47,7 @@ def validity_intervals(versions: DataFrame, key: str, time_col: str, tiebreak: l
 
 def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time: str,
               key: str, payload: list[str], max_broadcast_rows: int = 1_000_000,
-              bucket_seconds: int = 86_400) -> DataFrame:
+              bucket_seconds: int = 86_400, max_direct_versions: int = 64) -> DataFrame:
     """Left-join each fact to the interval of its key that holds its time.
 
     Adds ``kind`` (null when the key is unknown or the fact's key or time is
@@ -61,11 +61,24 @@ def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time:
     - the remaining facts join the closed intervals, copied into each
       ``bucket_seconds`` bucket they overlap, on (key, bucket) plus the range.
 
-    Either side built from the intervals is broadcast only when its row count
-    is checked to be at most ``max_broadcast_rows``.
+    One small job counts the intervals and the largest number per key. When
+    there are at most ``max_broadcast_rows`` intervals and no key has more than
+    ``max_direct_versions``, the intervals are broadcast and each fact probes
+    only its key's few intervals in a single join. Otherwise the per-key summary
+    is broadcast when the interval count allows it, and the bucketed intervals
+    are left to adaptive execution's measured-size check.
     """
     width = int(bucket_seconds) * 1_000_000
     iv = intervals.select(F.col(key).alias("_k"), "valid_from", "valid_to", "kind", *payload)
+    stats = iv.groupBy("_k").count().agg(F.sum("count").alias("n"), F.max("count").alias("per_key")).first()
+    iv_rows, per_key = int(stats["n"] or 0), int(stats["per_key"] or 0)
+    if iv_rows <= max_broadcast_rows and per_key <= max_direct_versions:
+        t = facts[fact_time]
+        cond = ((facts[fact_key] == F.col("_k"))
+                & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))
+                & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
+        direct = facts.join(F.broadcast(iv), cond, "left")
+        return direct.drop("_k", "valid_from", "valid_to")
     last = F.max(F.when(F.col("valid_to").isNull() & (F.col("kind") != F.lit(BEFORE_FIRST)),
                         F.struct(F.col("valid_from").alias("f"), F.col("kind").alias("kind"),
                                  *[F.col(c).alias(c) for c in payload])))
@@ -73,7 +86,8 @@ def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time:
         F.max(F.when(F.col("kind") == F.lit(BEFORE_FIRST), F.col("valid_to"))).alias("_first"),
         last.alias("_last"))
     t = F.col(fact_time)
-    with_summary = join_dimension(facts, summary, facts[fact_key] == F.col("_k"), "left", max_broadcast_rows)
+    with_summary = join_dimension(facts, summary, facts[fact_key] == F.col("_k"), "left", max_broadcast_rows,
+                                  dim_rows=iv_rows)
     settled_kind = (F.when(F.col("_k").isNull() | t.isNull(), F.lit(None))
                      .when(F.col("_first").isNull() & F.col("_last").isNull(), F.lit(BEFORE_FIRST))
                      .when(F.col("_first").isNotNull() & (t < F.col("_first")), F.lit(BEFORE_FIRST))
@@ -95,7 +109,7 @@ def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time:
                      .withColumn("_fb", F.floor(F.unix_micros(fact_time) / F.lit(width)).cast("long")))
     cond = ((mid["_k"] == closed["_ck"]) & (mid["_fb"] == closed["_b"])
             & (closed["_vf"] <= mid[fact_time]) & (mid[fact_time] < closed["_vt"]))
-    matched = join_dimension(mid, closed, cond, "inner", max_broadcast_rows).select(
+    matched = join_dimension(mid, closed, cond, "inner", None).select(
         *[mid[c] for c in facts.columns], F.col("_ckind").alias("kind"),
         *[F.col(f"_c_{c}").alias(c) for c in payload])
     return outer.unionByName(matched)

@@ -16,24 +16,17 @@ from pyspark.sql import functions as F
 from runnel.operators.running import running_max_before
 
 
-def arrival_bucket(arrival_col: str, seconds: int = 60):
-    """Bucket of the arrival order used to spread the watermark computation."""
-    return F.floor(F.unix_micros(F.col(arrival_col)) / F.lit(seconds * 1_000_000)).cast("long")
-
-
 def with_watermark_seen(df: DataFrame, event_col: str, arrival_cols: list[str],
-                        delay_seconds: int, out_col: str = "watermark",
-                        bucket_seconds: int = 60) -> DataFrame:
+                        delay_seconds: int, out_col: str = "watermark") -> DataFrame:
     """Add the watermark each row meets: the largest non-null ``event_col`` among
     rows earlier in ``arrival_cols`` order, minus ``delay_seconds``."""
-    seen = running_max_before(df, arrival_cols, arrival_bucket(arrival_cols[0], bucket_seconds),
-                              event_col, "_max_seen")
+    seen = running_max_before(df, arrival_cols, event_col, "_max_seen")
     return (seen.withColumn(out_col, F.col("_max_seen") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
                 .drop("_max_seen"))
 
 
 def late_rows(df: DataFrame, event_col: str, arrival_cols: list[str], delay_seconds: int,
-              window_seconds: int | None = None, bucket_seconds: int = 60) -> DataFrame:
+              window_seconds: int | None = None) -> DataFrame:
     """Rows that arrive behind the watermark, with the ``watermark`` they missed.
 
     Without ``window_seconds`` a row is late when its event time is at or before
@@ -41,14 +34,14 @@ def late_rows(df: DataFrame, event_col: str, arrival_cols: list[str], delay_seco
     millisecond of its tumbling window is at or before the watermark, as a
     windowed aggregate drops rows.
     """
-    flagged = flag_late(df, event_col, arrival_cols, delay_seconds, window_seconds, bucket_seconds)
+    flagged = flag_late(df, event_col, arrival_cols, delay_seconds, window_seconds)
     return flagged.filter(F.col("_late")).drop("_late")
 
 
 def flag_late(df: DataFrame, event_col: str, arrival_cols: list[str], delay_seconds: int,
-              window_seconds: int | None = None, bucket_seconds: int = 60) -> DataFrame:
+              window_seconds: int | None = None) -> DataFrame:
     """Add ``watermark`` and a boolean ``_late`` per the rule of :func:`late_rows`."""
-    seen = with_watermark_seen(df, event_col, arrival_cols, delay_seconds, "watermark", bucket_seconds)
+    seen = with_watermark_seen(df, event_col, arrival_cols, delay_seconds, "watermark")
     t = F.col(event_col)
     if window_seconds:
         w_us = window_seconds * 1_000_000

@@ -22,15 +22,19 @@ def distinct_within(df: DataFrame, partition_cols: list[str], key_cols: list[str
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, on: Column | list[str], how: str,
-                   max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                   max_broadcast_rows: int | None = 1_000_000, dim_rows: int | None = None) -> DataFrame:
     """Join facts to a dimension, broadcasting the dimension only when its row
-    count is checked to be at most ``max_broadcast_rows``.
+    count (``dim_rows``, or counted here) is at most ``max_broadcast_rows``.
 
-    Larger dimensions take a shuffle join, where adaptive execution splits skewed
-    fact partitions.
+    Otherwise the join shuffles; adaptive execution then measures the shuffled
+    sides, broadcasts one only if its measured size is under the adaptive
+    threshold, and splits skewed fact partitions. ``max_broadcast_rows=None``
+    leaves the choice to that runtime check alone.
     """
-    small = dim.count() <= max_broadcast_rows
-    return facts.join(F.broadcast(dim) if small else dim, on, how)
+    if max_broadcast_rows is None:
+        return facts.join(dim, on, how)
+    rows = dim.count() if dim_rows is None else dim_rows
+    return facts.join(F.broadcast(dim) if rows <= max_broadcast_rows else dim, on, how)
 
 
 def micros(col: str | Column) -> Column:

@@ -1,100 +1,99 @@
-"""Running (prefix) aggregates over a total order, split so no key or order
-range has to sit in one task.
+"""Running (prefix) aggregates, running maxima and next-row lookups over a total
+order, balanced whatever the skew.
 
-The order is cut into buckets by a monotone bucket expression. Each bucket is
-summarised by an aggregate (partial aggregation happens before the shuffle),
-prefix totals over the small table of bucket summaries give every bucket its
-starting state, and the rows of each bucket then run their own window from
-that state. The result equals a single ordered window over each key.
+The rows are range-partitioned on the full order (keys first), so every slice
+holds a contiguous, similarly sized stretch of it: a key with a third of all
+rows, or a burst at one instant, spreads over many slices. Each slice runs its
+own window; a summary with one row per (slice, key) gives each slice the state
+carried in from earlier slices of the same key. The result equals one ordered
+window per key.
+
+Range bounds come from sampling, so the sliced rows are checkpointed to the
+session's checkpoint folder: the window and the summary then read the same
+slices, also when a lost executor forces a stage to run again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], bucket: Column,
-                value_col: str) -> DataFrame:
-    """Add per-key running columns in ``order_cols`` order:
+def _slices(df: DataFrame, order: list[str], slices: int | None) -> DataFrame:
+    spark = SparkSession.getActiveSession()
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]).withColumn(
+        "_slice", F.spark_partition_id())
+    return sliced.checkpoint(eager=True)
+
+
+def _carry_join(rows: DataFrame, starts: DataFrame, keys: list[str]) -> DataFrame:
+    # Null-safe equality lets a null key meet its carried state.
+    cond = [rows[k].eqNullSafe(starts[k]) for k in keys] + [rows["_slice"] == starts["_slice"]]
+    extra = [c for c in starts.columns if c not in keys and c != "_slice"]
+    return rows.join(starts, cond, "left").select(rows["*"], *[starts[c] for c in extra])
+
+
+def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value_col: str,
+                slices: int | None = None) -> DataFrame:
+    """Add per-key running columns in ``order_cols`` order (which must be total):
 
     ``_seq`` (1-based rank), ``_total`` (sum of non-null values so far, null while
     there are none) and ``_prev_total`` (the total before this row, null for the
     first row or while no value has been seen).
-
-    ``bucket`` must not decrease along the order within a key.
     """
     v = F.col(value_col)
-    rows = df.withColumn("_b", bucket)
-    summary = rows.groupBy(*keys, "_b").agg(
-        F.count(F.lit(1)).alias("_bn"),
-        F.sum(v).alias("_bs"),
-        F.count(v).alias("_bnn"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    rows = _slices(df, keys + order_cols, slices)
+    summary = rows.groupBy("_slice", *keys).agg(
+        F.count(F.lit(1)).alias("_bn"), F.sum(v).alias("_bs"), F.count(v).alias("_bnn"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = summary.select(
-        *keys, "_b",
+        *keys, "_slice",
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_n0"),
         F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_s0"),
         F.coalesce(F.sum("_bnn").over(before), F.lit(0)).alias("_nn0"))
-    # Null-safe equality lets null keys meet their summary, and keeps the optimizer
-    # from adding not-null filters to one side only, so both sides share one scan
-    # and one deduplicating exchange.
-    cond = [rows[k].eqNullSafe(starts[k]) for k in keys + ["_b"]]
-    joined = rows.join(starts, cond, "inner").select(
-        rows["*"], starts["_n0"], starts["_s0"], starts["_nn0"])
-    w = (Window.partitionBy(*keys, "_b").orderBy(*order_cols)
+    w = (Window.partitionBy("_slice", *keys).orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    run_n = F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(*order_cols))
-    run_s = F.coalesce(F.sum(v).over(w), F.lit(0))
-    run_nn = F.count(v).over(w)
-    out = (joined.withColumn("_seq", F.col("_n0") + run_n)
-                 .withColumn("_rs", F.col("_s0") + run_s)
-                 .withColumn("_rnn", F.col("_nn0") + run_nn))
+    local = (rows.withColumn("_rn", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order_cols)))
+                 .withColumn("_ls", F.coalesce(F.sum(v).over(w), F.lit(0)))
+                 .withColumn("_lnn", F.count(v).over(w)))
+    out = _carry_join(local, starts, keys)
+    run_s = F.col("_s0") + F.col("_ls")
+    run_nn = F.col("_nn0") + F.col("_lnn")
     cur_nn = F.when(v.isNotNull(), 1).otherwise(0)
-    return (out.withColumn("_total", F.when(F.col("_rnn") > 0, F.col("_rs")))
-               .withColumn("_prev_total", F.when((F.col("_rnn") - cur_nn) > 0,
-                                                 F.col("_rs") - F.coalesce(v, F.lit(0))))
-               .drop("_b", "_n0", "_s0", "_nn0", "_rs", "_rnn"))
+    return (out.withColumn("_seq", F.col("_n0") + F.col("_rn"))
+               .withColumn("_total", F.when(run_nn > 0, run_s))
+               .withColumn("_prev_total", F.when(run_nn - cur_nn > 0, run_s - F.coalesce(v, F.lit(0))))
+               .drop("_slice", "_n0", "_s0", "_nn0", "_rn", "_ls", "_lnn"))
 
 
-def running_max_before(df: DataFrame, order_cols: list[str], bucket: Column, value_col: str,
-                       out_col: str) -> DataFrame:
+def running_max_before(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
+                       slices: int | None = None) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows strictly earlier in the
-    global ``order_cols`` order (null when none), as a watermark tracker sees it.
-
-    ``bucket`` must not decrease along the order; it sets how the order is split
-    over tasks (for example arrival time in whole minutes).
-    """
-    rows = df.withColumn("_b", bucket)
-    summary = rows.groupBy("_b").agg(F.max(value_col).alias("_bmax"))
-    # One row per bucket: the prefix over buckets is small however large the input.
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = summary.select("_b", F.max("_bmax").over(before).alias("_m0"))
-    joined = rows.join(starts, rows["_b"].eqNullSafe(starts["_b"]), "inner").drop(starts["_b"])
-    w = (Window.partitionBy("_b").orderBy(*order_cols)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return (joined.withColumn(out_col, F.greatest(F.col("_m0"), F.max(value_col).over(w)))
-                  .drop("_b", "_m0"))
+    global ``order_cols`` order (null when none), as a watermark tracker sees it."""
+    rows = _slices(df, order_cols, slices)
+    summary = rows.groupBy("_slice").agg(F.max(value_col).alias("_smax"))
+    # One row per slice: this prefix is as small as the number of slices.
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = summary.select("_slice", F.max("_smax").over(before).alias("_m0"))
+    w = Window.partitionBy("_slice").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumn("_lmax", F.max(value_col).over(w))
+    joined = _carry_join(local, starts, [])
+    return joined.withColumn(out_col, F.greatest(F.col("_m0"), F.col("_lmax"))).drop("_slice", "_m0", "_lmax")
 
 
-def next_in_order(df: DataFrame, keys: list[str], order_cols: list[str], bucket: Column, value_col: str,
-                  out_col: str) -> DataFrame:
+def next_in_order(df: DataFrame, keys: list[str], order_cols: list[str], value_col: str, out_col: str,
+                  slices: int | None = None) -> DataFrame:
     """Add ``out_col``: ``value_col`` of the next row of the same key in
-    ``order_cols`` order (null for the last), like ``lead`` over the key.
-
-    Rows are windowed within (key, bucket); the last row of a bucket takes the
-    first value of the key's next non-empty bucket from a small per-bucket
-    summary, so a key with many rows is spread over its buckets.
-    """
-    rows = df.withColumn("_b", bucket)
-    w = Window.partitionBy(*keys, "_b").orderBy(*order_cols)
-    rows = (rows.withColumn("_lead", F.lead(value_col).over(w))
-                .withColumn("_has_next", F.lead(F.lit(1)).over(w).isNotNull()))
-    first = rows.groupBy(*keys, "_b").agg(F.min(F.struct(*order_cols, value_col)).alias("_first"))
-    nxt = first.select(*keys, "_b", F.lead(F.col(f"_first.{value_col}")).over(
-        Window.partitionBy(*keys).orderBy("_b")).alias("_next_bucket_first"))
-    cond = [rows[k].eqNullSafe(nxt[k]) for k in keys + ["_b"]]
-    joined = rows.join(nxt, cond, "inner").select(rows["*"], nxt["_next_bucket_first"])
+    ``order_cols`` order (null for the last), like ``lead`` over the key."""
+    rows = _slices(df, keys + order_cols, slices)
+    w = Window.partitionBy("_slice", *keys).orderBy(*order_cols)
+    local = (rows.withColumn("_lead", F.lead(value_col).over(w))
+                 .withColumn("_has_next", F.lead(F.lit(1)).over(w).isNotNull()))
+    first = rows.groupBy("_slice", *keys).agg(F.min(F.struct(*order_cols, value_col)).alias("_first"))
+    starts = first.select(*keys, "_slice", F.lead(F.col(f"_first.{value_col}")).over(
+        Window.partitionBy(*keys).orderBy("_slice")).alias("_next_slice_first"))
+    joined = _carry_join(local, starts, keys)
     return (joined.withColumn(out_col, F.when(F.col("_has_next"), F.col("_lead"))
-                              .otherwise(F.col("_next_bucket_first")))
-                  .drop("_b", "_lead", "_has_next", "_next_bucket_first"))
+                              .otherwise(F.col("_next_slice_first")))
+                  .drop("_slice", "_lead", "_has_next", "_next_slice_first"))

@@ -332,17 +332,16 @@ WHERE tran_direct = 'in' AND amount < 10
 
 # -- changelog of running totals ---------------------------------------------------------
 
-def running_total_changelog(transfers: DataFrame, id_bucket: int = 4096) -> DataFrame:
+def running_total_changelog(transfers: DataFrame, slices: int | None = None) -> DataFrame:
     """Running total per account as a retract changelog.
 
     Messages of an account are ordered by trans_id, msg_timestamp, msg_partition,
     msg_offset. The first emits '+I'; each later one that changes the total
-    emits '-U' (old total) and '+U' (new total) under its seq. The order is cut
-    into trans_id ranges of ``id_bucket`` so a busy account runs in many tasks.
+    emits '-U' (old total) and '+U' (new total) under its seq. The order is
+    range-partitioned into ``slices`` so a busy account runs in many tasks.
     """
     order = ["trans_id", "msg_timestamp", "msg_partition", "msg_offset"]
-    run = running_sum(transfers, ["account"], order,
-                      F.floor(F.col("trans_id") / F.lit(id_bucket)).cast("long"), "amount")
+    run = running_sum(transfers, ["account"], order, "amount", slices)
     first = F.col("_seq") == 1
     changed = ~first & ~F.col("_prev_total").eqNullSafe(F.col("_total"))
     rows = (F.when(first, F.array(F.struct(F.lit("+I").alias("op"), F.col("_total").alias("total"))))

@@ -57,7 +57,7 @@ def test_trailing_hour_matches_brute_force_on_a_hot_account(spark):
 def test_running_total_changelog_golden(spark):
     rows = [transfer(1, 10, "1", 3), transfer(2, 11, "1", 4), transfer(3, 12, "3", 2), transfer(4, 13, "1", 0),
             transfer(5, 14, "3", None)]
-    out = transfers.running_total_changelog(spark.createDataFrame(rows, TRANSFER_DDL), id_bucket=2)
+    out = transfers.running_total_changelog(spark.createDataFrame(rows, TRANSFER_DDL), slices=3)
     got = sorted(tuple(r) for r in out.collect())
     assert got == sorted([("1", 1, "+I", 3), ("1", 2, "-U", 3), ("1", 2, "+U", 7), ("3", 1, "+I", 2)])
 
@@ -66,7 +66,7 @@ def test_running_total_folds_to_sums(spark):
     rnd = random.Random(3)
     rows = [transfer(i, i, rnd.choice(["a", "b", "hot", "hot", None]), rnd.choice([None, 0, 5, -2, 9]))
             for i in range(300)]
-    out = transfers.running_total_changelog(spark.createDataFrame(rows, TRANSFER_DDL), id_bucket=16)
+    out = transfers.running_total_changelog(spark.createDataFrame(rows, TRANSFER_DDL), slices=7)
     last = out.groupBy("account").agg(F.max_by("total", F.struct("seq", F.col("op") == "+U")).alias("t"))
     folded = {r.account: r.t for r in last.collect()}
     pdf = pd.DataFrame(rows, columns=[c.split()[0] for c in TRANSFER_DDL.split(", ")])
@@ -282,7 +282,7 @@ def test_next_in_order_across_buckets_matches_lead(spark):
     rnd = random.Random(11)
     rows = [(rnd.choice(["hot", "hot", "hot", "a", None]), i, rnd.randint(0, 10**6)) for i in range(300)]
     df = spark.createDataFrame(rows, "k string, pos long, v long")
-    got = next_in_order(df, ["k"], ["pos"], F.floor(F.col("pos") / 7), "v", "nxt")
+    got = next_in_order(df, ["k"], ["pos"], "v", "nxt", slices=9)
     want = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("k").orderBy("pos")))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
@@ -299,7 +299,10 @@ def test_asof_join_matches_brute_force_with_small_buckets(spark):
     fdf = spark.createDataFrame(facts, "k int, t timestamp, fid int")
     iv = validity_intervals(vdf, "k", "vt", ["o"], known_keys=vdf.select("k"))
     got = {r.fid: (r.kind, r.name if r.kind == "version" else None)
-           for r in asof_join(fdf, iv, "k", "t", "k", ["name"], bucket_seconds=300).collect()}
+           for r in asof_join(fdf, iv, "k", "t", "k", ["name"], bucket_seconds=300, max_direct_versions=0).collect()}
+    direct = {r.fid: (r.kind, r.name if r.kind == "version" else None)
+              for r in asof_join(fdf, iv, "k", "t", "k", ["name"]).collect()}
+    assert got == direct
     assert len(got) == len(facts)
     for k, t, fid in facts:
         if k is None or t is None or k not in {v[0] for v in versions}:
@@ -311,3 +314,19 @@ def test_asof_join_matches_brute_force_with_small_buckets(spark):
             continue
         best = max(older, key=lambda v: (v[1], v[2]))
         assert got[fid] == (("delete", None) if best[3] else ("version", best[4]))
+
+
+def test_running_max_before_with_a_burst_matches_brute_force(spark):
+    from runnel.operators.running import running_max_before
+    rnd = random.Random(23)
+    # A third of the rows arrive at the same instant; offsets break the tie.
+    rows = [(ts(100 if i % 3 == 0 else rnd.randint(0, 500)), i % 4, i, None if i % 17 == 0 else rnd.randint(0, 10**6))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "arr timestamp, p int, o long, v long")
+    got = {r.o: r.m for r in running_max_before(df, ["arr", "p", "o"], "v", "m", slices=11).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0], r[1], r[2]))
+    best = None
+    for arr, p, o, v in ordered:
+        assert got[o] == best
+        if v is not None:
+            best = v if best is None else max(best, v)
