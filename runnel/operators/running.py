@@ -39,8 +39,9 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value_col
     """Add per-key running columns in ``order_cols`` order (which must be total):
 
     ``_seq`` (1-based rank), ``_total`` (sum of non-null values so far, null while
-    there are none) and ``_prev_total`` (the total before this row, null for the
-    first row or while no value has been seen).
+    there are none), ``_prev_total`` (the total before this row, null for the
+    first row or while no value has been seen) and ``_nonnull`` (how many
+    non-null values so far).
     """
     v = F.col(value_col)
     rows = _slices(df, keys + order_cols, slices)
@@ -64,6 +65,7 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value_col
     return (out.withColumn("_seq", F.col("_n0") + F.col("_rn"))
                .withColumn("_total", F.when(run_nn > 0, run_s))
                .withColumn("_prev_total", F.when(run_nn - cur_nn > 0, run_s - F.coalesce(v, F.lit(0))))
+               .withColumn("_nonnull", run_nn)
                .drop("_slice", "_n0", "_s0", "_nn0", "_rn", "_ls", "_lnn"))
 
 

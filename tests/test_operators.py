@@ -330,3 +330,22 @@ def test_running_max_before_with_a_burst_matches_brute_force(spark):
         assert got[o] == best
         if v is not None:
             best = v if best is None else max(best, v)
+
+
+def test_trailing_strategies_agree_on_a_burst(spark):
+    from runnel.operators.trailing import trailing_range_sum
+    rnd = random.Random(29)
+    rows = []
+    for i in range(500):
+        burst = i % 3 == 0
+        acct = "HOT" if burst or rnd.random() < 0.3 else rnd.choice(["A", None])
+        t = 7200 if burst else rnd.randint(0, 3 * 3600)
+        rows.append(transfer(i, t, acct, None if rnd.random() < 0.05 else rnd.randint(-50, 500)))
+    df = spark.createDataFrame(rows + rows[:20], TRANSFER_DDL)
+    args = (["account"], "trans_date_time", "amount", 3600, "s")
+    runs = {st: {r.msg_offset: r.s for r in trailing_range_sum(df, *args, copy_key=["msg_partition", "msg_offset"],
+                                                                strategy=st).collect()}
+            for st in ("buckets", "prefix")}
+    assert runs["buckets"] == runs["prefix"] and len(runs["prefix"]) == 500
+    auto = trailing_range_sum(df, *args, copy_key=["msg_partition", "msg_offset"], max_bucket_rows=10)
+    assert {r.msg_offset: r.s for r in auto.collect()} == runs["buckets"]
