@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from helpers import MESSAGE_DDL, TRANSFER_DDL, message, transfer, ts, write_tables
+from helpers import MESSAGE_DDL, TRANSFER_DDL, message, transfer, ts
 from runnel.plans import changes, topics, transfers, type_versions
 from runnel.sources.catalog import list_namespace, save_in_database
 from runnel.streaming.jobs import (land_transfers, maintain_upsert_table, upsert_table_view, windowed_word_counts,
