@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runnel.operators.partitioning import join_dimension
+from runnel.operators.running import next_in_order
 
 BEFORE_FIRST = "before_first"
 VERSION = "version"
@@ -23,7 +24,8 @@ DELETE = "delete"
 
 
 def validity_intervals(versions: DataFrame, key: str, time_col: str, tiebreak: list[str],
-                       deleted_col: str = "deleted", known_keys: DataFrame | None = None) -> DataFrame:
+                       deleted_col: str = "deleted", known_keys: DataFrame | None = None,
+                       balanced: bool = False) -> DataFrame:
     """Validity intervals of a version history.
 
     ``versions`` holds one row per version: ``key``, version time ``time_col``
@@ -31,12 +33,19 @@ def validity_intervals(versions: DataFrame, key: str, time_col: str, tiebreak: l
     ``deleted_col``. The result adds ``valid_from``, ``valid_to`` (null = open)
     and ``kind`` (``version``, ``delete`` or ``before_first``). ``known_keys``
     (one column ``key``) lists keys that exist even without a timed version.
+
+    ``balanced`` finds each version's successor with a range-partitioned scan
+    instead of one window per key, for histories where one key may hold a
+    large share of all versions.
     """
     timed = versions.filter(F.col(time_col).isNotNull() & F.col(key).isNotNull())
-    order = Window.partitionBy(key).orderBy(F.col(time_col), *[F.col(c) for c in tiebreak])
-    iv = (timed.withColumn("valid_from", F.col(time_col))
-               .withColumn("valid_to", F.lead(time_col).over(order))
-               .withColumn("kind", F.when(F.col(deleted_col), F.lit(DELETE)).otherwise(F.lit(VERSION))))
+    if balanced:
+        iv = next_in_order(timed, [key], [time_col, *tiebreak], time_col, "valid_to")
+    else:
+        order = Window.partitionBy(key).orderBy(F.col(time_col), *[F.col(c) for c in tiebreak])
+        iv = timed.withColumn("valid_to", F.lead(time_col).over(order))
+    iv = (iv.withColumn("valid_from", F.col(time_col))
+            .withColumn("kind", F.when(F.col(deleted_col), F.lit(DELETE)).otherwise(F.lit(VERSION))))
     firsts = timed.groupBy(key).agg(F.min(time_col).alias("valid_to"))
     if known_keys is not None:
         firsts = known_keys.select(key).filter(F.col(key).isNotNull()).distinct().join(firsts, key, "left")

@@ -92,8 +92,9 @@ def next_in_order(df: DataFrame, keys: list[str], order_cols: list[str], value_c
     w = Window.partitionBy("_slice", *keys).orderBy(*order_cols)
     local = (rows.withColumn("_lead", F.lead(value_col).over(w))
                  .withColumn("_has_next", F.lead(F.lit(1)).over(w).isNotNull()))
-    first = rows.groupBy("_slice", *keys).agg(F.min(F.struct(*order_cols, value_col)).alias("_first"))
-    starts = first.select(*keys, "_slice", F.lead(F.col(f"_first.{value_col}")).over(
+    first = rows.groupBy("_slice", *keys).agg(
+        F.min(F.struct(*order_cols, F.col(value_col).alias("_value"))).alias("_first"))
+    starts = first.select(*keys, "_slice", F.lead(F.col("_first._value")).over(
         Window.partitionBy(*keys).orderBy("_slice")).alias("_next_slice_first"))
     joined = _carry_join(local, starts, keys)
     return (joined.withColumn(out_col, F.when(F.col("_has_next"), F.col("_lead"))

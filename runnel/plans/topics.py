@@ -531,7 +531,8 @@ def order_price_as_of(spark: SparkSession, base: str) -> DataFrame:
         "product_id", "price", parse_create_time(F.col("create_time")).alias("price_time"),
         "timestamp", "partition", "offset", F.lit(False).alias("deleted"))
     p = p.where(F.col("product_id").isNotNull() & F.col("price").isNotNull() & F.col("price_time").isNotNull())
-    iv = validity_intervals(p, "product_id", "price_time", ["timestamp", "partition", "offset"])
+    # The product topic grows with the data, so successors are found with a balanced scan.
+    iv = validity_intervals(p, "product_id", "price_time", ["timestamp", "partition", "offset"], balanced=True)
     j = asof_join(o, iv, "product_id", "order_time", "product_id", ["price", "price_time"])
     found = F.col("kind") == F.lit(VERSION)
     return j.select("order_partition", "order_offset", "order_id", "product_id", "order_time",

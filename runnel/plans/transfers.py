@@ -280,13 +280,12 @@ def first_arrivals(transfers: DataFrame) -> DataFrame:
     msg_timestamp, msg_partition, msg_offset), with ``copies`` the number of
     distinct messages of that id.
 
-    One shuffle on trans_id serves both steps: copies of a message are dropped
-    by a grouping on (trans_id, partition, offset) that reuses the partitioning.
+    Copies of a message are identical rows and collapse in a ``distinct``; the
+    per-id minimum and count then combine map-side before their shuffle, so an
+    id resent very many times never gathers all its messages in one task.
     """
     payload = ["trans_date_time", "account", "amount", "tran_direct", "target_account", "tran_type_id", "memo"]
-    per_msg = (transfers.repartition("trans_id")
-               .groupBy("trans_id", "msg_partition", "msg_offset")
-               .agg(*[F.first(c).alias(c) for c in payload + ["msg_timestamp"]]))
+    per_msg = transfers.select("trans_id", *payload, "msg_partition", "msg_offset", "msg_timestamp").distinct()
     first = F.min(F.struct("msg_timestamp", "msg_partition", "msg_offset", *payload)).alias("m")
     agg = per_msg.groupBy("trans_id").agg(first, F.count(F.lit(1)).alias("copies"))
     return agg.select("trans_id", *[F.col(f"m.{c}").alias(c) for c in payload],

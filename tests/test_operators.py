@@ -298,6 +298,8 @@ def test_asof_join_matches_brute_force_with_small_buckets(spark):
     vdf = spark.createDataFrame(versions, "k int, vt timestamp, o int, deleted boolean, name string")
     fdf = spark.createDataFrame(facts, "k int, t timestamp, fid int")
     iv = validity_intervals(vdf, "k", "vt", ["o"], known_keys=vdf.select("k"))
+    balanced = validity_intervals(vdf, "k", "vt", ["o"], known_keys=vdf.select("k"), balanced=True)
+    assert sorted(map(repr, iv.collect())) == sorted(map(repr, balanced.select(*iv.columns).collect()))
     got = {r.fid: (r.kind, r.name if r.kind == "version" else None)
            for r in asof_join(fdf, iv, "k", "t", "k", ["name"], bucket_seconds=300, max_direct_versions=0).collect()}
     direct = {r.fid: (r.kind, r.name if r.kind == "version" else None)
