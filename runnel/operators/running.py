@@ -15,13 +15,12 @@ slices, also when a lost executor forces a stage to run again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _slices(df: DataFrame, order: list[str], slices: int | None) -> DataFrame:
-    spark = SparkSession.getActiveSession()
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]).withColumn(
         "_slice", F.spark_partition_id())
     return sliced.checkpoint(eager=True)
