@@ -15,7 +15,8 @@ TABLES = ["transfers", "tran_type_log", "row_changes", "topic_messages"]
 
 def duck(base: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone far from UTC: the SQL must not depend on the session's time zone.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         path = os.path.join(base, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
