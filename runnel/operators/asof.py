@@ -1,13 +1,13 @@
 """As-of (temporal) joins: attach to each fact the version of its key that was
 valid at the fact's time.
 
-Versions are turned into validity intervals ``[valid_from, valid_to)`` with
-``lead`` over each key's history (ties broken by arrival, the later one wins,
-so the earlier one gets an empty interval). A key's history also gets an
-interval before its first version. Every fact with a known key and a time then
-falls in exactly one interval, and the as-of lookup is an equi-join on the key
-with a range condition. The version table is broadcast only behind a checked
-row count; otherwise the join shuffles and adaptive execution splits hot keys.
+Versions are turned into validity intervals ``[valid_from, valid_to)`` by
+finding each version's successor in its key's history (ties broken by arrival:
+the later one wins and the earlier one gets an empty interval). A key's history
+also gets an interval before its first version. Every fact with a known key and
+a time then falls in exactly one interval. Small histories are broadcast and
+probed directly; large ones are split so that no fact meets more than the
+intervals overlapping its time bucket (see :func:`asof_join`).
 """
 
 from __future__ import annotations
