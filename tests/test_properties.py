@@ -44,3 +44,17 @@ def test_state_at_a_position_plus_later_events_gives_the_final_state(spark, sf_s
         "db", "table", *ROW_FIELDS)
     final = changes.cdc_state_at_position(spark, sf_small)
     assert sorted(map(repr, replayed.collect())) == sorted(map(repr, final.collect()))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-2**63, 2**63 - 1)),
+                          st.one_of(st.none(), st.text(max_size=8)),
+                          st.one_of(st.none(), st.integers(-2**31, 2**31 - 1))), min_size=1, max_size=30))
+def test_json_decoding_undoes_encoding(spark, rows):
+    from runnel.sources.decoded import decode_json
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, a long, b string, c int")
+    encoded = df.select("i", F.to_json(F.struct("a", "b", "c"), {"ignoreNullFields": "false"}).alias("value"))
+    back = decode_json(encoded, [("a", "bigint"), ("b", "string"), ("c", "int")], keep=["i"])
+    got = sorted((r.i, r.a, r.b, r.c) for r in back.collect())
+    assert got == sorted((i, *r) for i, r in enumerate(rows))
+    assert all(r._is_object for r in back.collect())
