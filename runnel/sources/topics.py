@@ -91,3 +91,17 @@ def offset_ranges(messages: DataFrame) -> DataFrame:
         (F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages")).alias("missing"),
         (F.col("max_offset") + 1).alias("next_offset"),
         "first_timestamp", "last_timestamp")
+
+
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topic_name: str, starting_offsets: str = "earliest",
+               stream: bool = True) -> DataFrame:
+    """A Kafka topic as a message table (stream or batch), with the same columns
+    as the landed tables, so every job here runs on it unchanged.
+
+    ``starting_offsets`` takes Kafka's forms: ``earliest``, ``latest`` or a JSON
+    map of per-partition offsets. Needs the Kafka connector on the classpath.
+    """
+    reader = spark.readStream if stream else spark.read
+    df = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                .option("subscribe", topic_name).option("startingOffsets", starting_offsets).load())
+    return df.select("key", "value", "topic", "partition", "offset", "timestamp")

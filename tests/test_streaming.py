@@ -175,3 +175,29 @@ def test_stream_jobs_equal_their_batch_definitions(spark, sf_small):
     final = early.groupBy("window_start", "tran_direct").agg(F.max_by("running_total", "batch_id").alias("t"))
     daily = transfers.daily_direction_totals(spark, sf_small).select("window_start", "tran_direct", "one_day_amount_sum")
     assert same(final, daily)
+
+
+def test_windowed_count_appends_each_window_once_across_restarts(spark, scratch_dir):
+    inp, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    schema = spark.createDataFrame([], MESSAGE_DDL).schema
+
+    def land(i, rows):
+        msgs = [message("word_lines", 0, i * 10 + j, i, f"{t},{w}") for j, (t, w) in enumerate(rows)]
+        spark.createDataFrame(msgs, MESSAGE_DDL).coalesce(1).write.parquet(f"{inp}/b{i}")
+
+    def run():
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(inp))
+        write_stream(windowed_word_counts(word_stream(stream), 10, 10), out, cp).awaitTermination()
+
+    land(0, [(101, "a"), (105, "b")])
+    land(1, [(131, "a")])
+    run()
+    land(2, [(109, "a"), (142, "c")])
+    land(3, [(170, "a")])
+    run()
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("window_start", "word").distinct().count()
+    counts = {(r.window_start, r.word): r.cnt for r in got.collect()}
+    assert counts[(ts(100), "a")] == 1 and counts[(ts(100), "b")] == 1
+    assert counts[(ts(130), "a")] == 1 and counts[(ts(140), "c")] == 1
