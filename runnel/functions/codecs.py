@@ -61,16 +61,6 @@ def json_field(parsed: Column, name: str, data_type: str) -> Column:
     raise ValueError(f"unsupported JSON field type: {data_type}")
 
 
-def json_columns(text: Column, fields: list[tuple[str, str]], require_object: bool = False) -> list[Column]:
-    """Decode ``fields`` (name, type) from JSON ``text`` as named columns.
-
-    A value that is not a JSON object gives nulls in every field.
-    """
-    parsed = parse_json_value(text)
-    obj = is_json_object(text, parsed)
-    return [F.when(obj, json_field(parsed, name, dtype)).alias(name) for name, dtype in fields]
-
-
 def csv_field(field: Column) -> Column:
     """One CSV field with surrounding spaces and a wrapping pair of double quotes removed."""
     return F.trim(F.regexp_replace(F.trim(field), r'^"(.*)"$', "$1"))

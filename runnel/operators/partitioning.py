@@ -2,25 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_within(df: DataFrame, partition_cols: list[str], key_cols: list[str]) -> DataFrame:
-    """Drop copies (rows equal in ``key_cols``) inside a hash partitioning on
-    ``partition_cols``.
-
-    Copies must agree on ``partition_cols``. The following window or aggregate
-    on ``partition_cols`` reuses the same exchange, so removing copies costs a
-    sort instead of a separate shuffle of the whole input.
-    """
-    w = Window.partitionBy(*partition_cols, *key_cols).orderBy(*[F.col(k) for k in key_cols])
-    return (df.repartition(*partition_cols)
-              .withColumn("_copy", F.row_number().over(w))
-              .filter(F.col("_copy") == 1)
-              .drop("_copy"))
-
-
 def join_dimension(facts: DataFrame, dim: DataFrame, on: Column | list[str], how: str,
                    max_broadcast_rows: int | None = 1_000_000, dim_rows: int | None = None) -> DataFrame:
     """Join facts to a dimension, broadcasting the dimension only when its row
