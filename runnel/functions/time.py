@@ -1,4 +1,9 @@
-"""Time helpers: epoch conversions and UTC calendar buckets."""
+"""Time helpers: epoch conversions and UTC calendar buckets.
+
+Every helper gives the same result whatever the session's time zone: days and
+hours are cut from epoch microseconds and text is parsed with an explicit UTC
+offset.
+"""
 
 from __future__ import annotations
 
@@ -18,13 +23,14 @@ def epoch_millis(col: Column) -> Column:
 
 
 def utc_day(col: Column) -> Column:
-    """UTC calendar date of a timestamp (sessions run in UTC)."""
-    return F.to_date(col)
+    """UTC calendar date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
 
 
 def hour_start(col: Column) -> Column:
     """Start of the UTC hour holding a timestamp."""
-    return F.date_trunc("hour", col)
+    us = F.unix_micros(col)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(3_600_000_000)))
 
 
 def tumbling(col: Column | str, seconds: int):
@@ -34,4 +40,4 @@ def tumbling(col: Column | str, seconds: int):
 
 def parse_utc(text: Column, pattern: str) -> Column:
     """Parse text with a datetime pattern as UTC; text that does not match is null."""
-    return F.try_to_timestamp(text, F.lit(pattern))
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runnel.functions.codecs import first_two_fields
-from runnel.functions.time import epoch_millis, epoch_millis_to_second, hour_start, tumbling
+from runnel.functions.time import epoch_millis, epoch_millis_to_second, hour_start, parse_utc, tumbling
 from runnel.operators.asof import VERSION, asof_join, validity_intervals
 from runnel.operators.joins import interval_join
 from runnel.operators.lateness import flag_late
@@ -519,7 +519,7 @@ CREATE_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss'Z'"]
 
 
 def parse_create_time(col) -> F.Column:
-    return F.coalesce(*[F.try_to_timestamp(col, F.lit(fmt)) for fmt in CREATE_TIME_FORMATS])
+    return F.coalesce(*[parse_utc(col, fmt) for fmt in CREATE_TIME_FORMATS])
 
 
 def order_price_as_of(spark: SparkSession, base: str) -> DataFrame:

@@ -435,8 +435,7 @@ PUBLISHED_FIELDS = ["trans_id", "trans_date_time", "account", "amount", "tran_di
 def transfer_wire_messages(transfers: DataFrame) -> DataFrame:
     """Transfers as messages in the topic's wire form: key is the account, value a
     JSON object of the declared fields with nulls written out."""
-    value = F.to_json(F.struct(*PUBLISHED_FIELDS),
-                      {"ignoreNullFields": "false", "timestampFormat": WIRE_TIME_FORMAT})
+    value = json_value(PUBLISHED_FIELDS, WIRE_TIME_FORMAT)
     return transfers.select("msg_partition", "msg_offset", F.col("account").alias("key"), value.alias("value"))
 
 
@@ -472,5 +471,5 @@ def late_transfer_counts(spark: SparkSession, base: str, delay_seconds: int = 10
     watermark would drop in each hour of its runs."""
     late = late_transfers(spark, base, delay_seconds).join(
         transfer_messages(spark, base, ["msg_timestamp"]), ["msg_partition", "msg_offset"])
-    return late.groupBy(F.date_trunc("hour", "msg_timestamp").alias("arrival_hour")).agg(
+    return late.groupBy(hour_start(F.col("msg_timestamp")).alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("late_rows"))

@@ -12,8 +12,10 @@ WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
 def json_value(columns: list[str], time_format: str = WIRE_TIME_FORMAT):
-    """JSON object of ``columns`` with nulls written out and timestamps as text."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timestampFormat": time_format})
+    """JSON object of ``columns`` with nulls written out and timestamps as UTC
+    text (whatever the session's time zone)."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timestampFormat": time_format,
+                                          "timeZone": "UTC"})
 
 
 def insert_by_position(df: DataFrame, target: StructType) -> DataFrame:

@@ -58,3 +58,28 @@ def test_json_decoding_undoes_encoding(spark, rows):
     got = sorted((r.i, r.a, r.b, r.c) for r in back.collect())
     assert got == sorted((i, *r) for i, r in enumerate(rows))
     assert all(r._is_object for r in back.collect())
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_small):
+    from pyspark.sql.types import StructType, TimestampType
+    from runnel.plans import topics, transfers, type_versions
+
+    jobs = [transfers.top_out_accounts_daily, transfers.transfer_arrival_lag, transfers.transfers_json_publish,
+            type_versions.type_table_latest, type_versions.daily_type_name_totals, topics.order_price_as_of,
+            topics.behavior_hourly_counts, changes.cdc_change_counts_hourly, changes.account_state_upsert_publish]
+
+    def rows(df):
+        cols = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, TimestampType)
+                else F.to_json(f.name).alias(f.name) if isinstance(f.dataType, StructType) else F.col(f.name)
+                for f in df.schema.fields]
+        return sorted(map(repr, df.select(*cols).collect()))
+
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for job in jobs:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            in_utc = rows(job(spark, sf_small))
+            spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+            assert rows(job(spark, sf_small)) == in_utc, job.__name__
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
