@@ -25,13 +25,14 @@ def read_messages(spark: SparkSession, base: str, table: str = MESSAGE_TABLE) ->
 def topic(messages: DataFrame, name: str, distinct: bool = False) -> DataFrame:
     """Messages of one topic (exact name), with key and value as UTF-8 text.
 
-    Set ``distinct`` when the landing may hold a message twice as identical rows.
+    Set ``distinct`` when the landing may hold a message twice as identical rows;
+    the copies then collapse in a hash aggregate that combines them map-side.
     """
     df = messages.filter(F.col("topic") == F.lit(name)).select(
         "topic", "partition", "offset", "timestamp",
         utf8_text("key").alias("key"), utf8_text("value").alias("value"))
     if distinct:
-        df = df.dropDuplicates(["topic", "partition", "offset"])
+        df = df.distinct()
     return df
 
 
@@ -78,8 +79,8 @@ def load_offsets(spark: SparkSession, path: str, topic_name: str) -> dict[int, i
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
     """Per topic partition: offsets held, message count, gaps and the next offset."""
-    distinct = messages.select("topic", "partition", "offset", "timestamp").dropDuplicates(
-        ["topic", "partition", "offset"])
+    # Copies of a message are identical rows, so a distinct keeps one of each.
+    distinct = messages.select("topic", "partition", "offset", "timestamp").distinct()
     agg = distinct.groupBy("topic", "partition").agg(
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
