@@ -257,3 +257,34 @@ def merge_ledger(spark: SparkSession, base: str, ledger_path: str) -> DataFrame:
     (merged.select(*LEDGER_COLUMNS).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(ledger_path))
     return spark.read.parquet(ledger_path)
+
+
+def type_version_usage(spark: SparkSession, base: str) -> DataFrame:
+    """For each version of each transfer type (one upsert message), how many
+    transfer messages it was the valid version for, with their amount total:
+    shows which versions were in force for real traffic. Versions that no
+    transfer met, and deletes, are left out."""
+    facts = transfer_messages(spark, base, ["tran_type_id", "trans_date_time", "amount"])
+    log = read_type_log(spark, base)
+    intervals = validity_intervals(type_versions(log), "tran_type_id", "version_time", ["partition", "offset"],
+                                   known_keys=log.select("tran_type_id"))
+    j = asof_join(facts, intervals, "tran_type_id", "trans_date_time", "tran_type_id",
+                  ["partition", "offset", "tran_type_name"])
+    return (j.where(F.col("kind") == F.lit(VERSION))
+             .groupBy("tran_type_id", "partition", "offset")
+             .agg(F.first("tran_type_name").alias("tran_type_name"), F.count(F.lit(1)).alias("transfers"),
+                  F.sum("amount").alias("amount_sum")))
+
+
+TYPE_VERSION_USAGE_SQL = "WITH " + TYPE_MESSAGES_CTE + """,
+v AS (SELECT tran_type_id, "partition" AS p, "offset" AS o, deleted, tran_type_name,
+             CASE WHEN deleted THEN timezone('UTC', "timestamp") ELSE update_time END AS vt
+      FROM types WHERE tran_type_id IS NOT NULL),
+f AS (SELECT DISTINCT msg_partition, msg_offset, tran_type_id, trans_date_time, amount FROM transfers),
+c AS (SELECT f.*, v.p, v.o, v.deleted, v.tran_type_name, v.vt,
+             row_number() OVER (PARTITION BY f.msg_partition, f.msg_offset ORDER BY v.vt DESC, v.p DESC, v.o DESC) AS rn
+      FROM f JOIN v ON f.tran_type_id = v.tran_type_id AND v.vt <= timezone('UTC', f.trans_date_time))
+SELECT tran_type_id, p AS "partition", o AS "offset", any_value(tran_type_name) AS tran_type_name,
+       COUNT(*) AS transfers, CAST(SUM(amount) AS BIGINT) AS amount_sum
+FROM c WHERE rn = 1 AND NOT deleted GROUP BY tran_type_id, p, o
+"""
