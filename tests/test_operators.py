@@ -168,6 +168,7 @@ def test_first_two_fields(spark):
 
 
 def test_lenient_json_decoding(spark):
+    # Made up for the test, including deliberately malformed and mistyped payloads.
     values = ['{"user_id": 12, "page_id": "34", "status": "success", "x": 1}',
               '{"user_id": 12.5, "page_id": true, "status": 5}',
               '{"status": {"a": 1}}', '[1, 2]', '{broken', None, '"text"']
@@ -180,6 +181,7 @@ def test_lenient_json_decoding(spark):
 
 
 def test_csv_decoding(spark):
+    # Made up for the test, including deliberately broken lines and a header line.
     values = [" 1 , 2 , pv", '"1","2","study_video"', "1,2,pv,extra", "a,2,pv", "", None, "user_id,item_id,behavior"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset int, value string")
     out = decode_csv(df, [("user_id", "bigint"), ("item_id", "bigint"), ("behavior", "string")], keep=["offset"])
@@ -189,6 +191,7 @@ def test_csv_decoding(spark):
 
 
 def test_normalization_laws(spark):
+    # Made-up account numbers in full-width, padded and lower-case spellings.
     df = spark.createDataFrame([("ＡＣ０１２３４５６７８９",), (" ac0123456789 ",), ("AC0123456789",), ("   ",),
                                 (None,)], "a string")
     once = df.select(normalize_account(F.col("a")).alias("a"))

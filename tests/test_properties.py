@@ -15,6 +15,7 @@ from runnel.sources.changes import POSITION, ROW_FIELDS, read_changes
 @given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab, é水\"")), max_size=12)),
                 min_size=1, max_size=40))
 def test_first_two_fields_laws(spark, lines):
+    # Generated lines, made up for the test.
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
     first, second = first_two_fields(F.col("v"))
     for r in df.select("v", first.alias("a"), second.alias("b")).collect():
