@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm.common import bind, words_of
+from runnel.llm.common import bind, sampled, words_of
 from runnel.sources.tables import read_table
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -73,13 +73,16 @@ def ngram_buckets(hashes: Column) -> Column:
     return F.concat(F.transform(hashes, bucket), F.transform(_pairs(hashes), bucket))
 
 
-def bucket_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0) -> DataFrame:
+def bucket_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0, max_trusted: int = 20_000) -> DataFrame:
     """One row with ``ratios``: by bucket, the log ratio of its share among the trusted documents
     (those whose doc_id is in ``trusted``) to its share in all of ``docs``.
 
-    Both counts cover every text; only ``BUCKETS`` sums per task are shuffled.
+    The corpus counts cover every text; only ``BUCKETS`` sums per task are shuffled. The trusted
+    ones come from about ``max_trusted`` documents, chosen by hash, so their ids can be broadcast.
     """
-    marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(1).alias("is_trusted")).distinct(), "doc_id", "left")
+    trusted = trusted.filter("doc_id is not null").select("doc_id").distinct()
+    chosen = sampled(trusted, F.col("doc_id"), min(1.0, max_trusted / max(1, trusted.count())))
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("is_trusted", F.lit(1))), "doc_id", "left")
     grams = marked.select("is_trusted", F.explode(bind(word_hashes(words_of(F.col("text"))), ngram_buckets)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
