@@ -15,12 +15,19 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 FOLDS = 5
 
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 _shipped_to: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the Python workers, once per application, so that the cluster
-    needs no installed copy. Its modules are then imported once per worker, caches included."""
+    needs no installed copy. Its modules are then imported once per worker, caches included.
+
+    Workers get whole texts, some of them long, so Arrow's default batch of 10,000 rows is lowered.
+    """
+    if spark.conf.get(ARROW_ROWS) == "10000":
+        spark.conf.set(ARROW_ROWS, "1000")
     context = spark.sparkContext
     if context.applicationId not in _shipped_to:
         package = Path(__file__).resolve().parents[1]
