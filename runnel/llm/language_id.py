@@ -148,7 +148,8 @@ def fit_languages(docs: DataFrame, max_docs: int = 500) -> LanguageModels:
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id")))
     sizes = known.groupBy("lang").agg(F.count("*").alias("n_docs"))
     share = F.lit(float(max_docs)) / F.col("n_docs")
-    chosen = sampled(known.select("doc_id", "lang", "text").join(sizes, "lang"), F.col("doc_id"), share)
+    # One row per language, of which the models hold a column each.
+    chosen = sampled(known.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang"), F.col("doc_id"), share)
     words = (chosen.select("lang", "doc_id", F.explode(words_of(F.lower("text"))).alias("word"))
              .withColumn("checks", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)
              .groupBy("lang", "checks", "word").agg(F.count("*").alias("n")).toPandas())

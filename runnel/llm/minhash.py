@@ -5,15 +5,13 @@ and by a damped inverse document frequency. Improved consistent weighted samplin
 that two texts share with a probability equal to their weighted Jaccard similarity. Samples are
 banded; texts that share a band are candidates, and the exact similarity decides.
 
-Copies of one text are compared once. Within a bucket every text is compared with two leaders
-instead of with all others. The same few texts lead most buckets of a group, so a group of
-thousands holds together by few pairs. Further rounds, with other leaders, compare only texts that
-are not in one group yet, until a round finds no new link.
+Copies of one text are compared once. Within a bucket every text is compared with a few leaders
+instead of with all others: the texts that come first or last in several hashed orders of all
+ids. The same texts lead most buckets of a group, so a group of thousands holds together by few pairs.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +28,8 @@ BANDS, ROWS = 16, 4
 SAMPLES = BANDS * ROWS
 FREQUENCY_BITS = 16
 DAMPING = 0.1
+ORDERS = 3
+MAX_BROADCAST_IDS = 500_000
 STEP = 2048  # shingles that are sampled at once
 
 _random = np.random.default_rng(20240304)
@@ -166,42 +166,26 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
               .filter("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
 
     members = classes.select(F.col("first_id").alias("a"), F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    members = members.join(shared, "band").checkpoint()
-    sets = (usable.join(members.select(F.col("a").alias("doc_id")).distinct(), "doc_id")
-            .select("doc_id", packed("text").alias("items")).checkpoint())
-
-    groups = None
-    for turn in itertools.count():
-        now = members.withColumn("group", F.col("a"))
-        if groups is not None:
-            now = (members.join(groups.withColumnRenamed("id", "a"), "a", "left")
-                   .select("a", "band", F.coalesce("component", "a").alias("group")))
-        pairs = _leader_pairs(now, turn)
-        found = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
-                 .join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b")
-                 .filter(compare("items_a", "items_b") >= threshold).select("a", "b").checkpoint())
-        if turn and found.isEmpty():
-            break
-        # Earlier links are summed up by their groups.
-        links = copies if groups is None else groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(links.unionByName(found))
+    place = lambda order: F.struct(F.xxhash64("a", F.lit(order)).alias("place"), F.col("a").alias("id"))
+    ends = [(f"{end}{order}", pick(place(order))) for order in range(ORDERS) for end, pick in (("first", F.min), ("last", F.max))]
+    leaders = (members.groupBy("band").agg(F.count("*").alias("n"), *[chosen.alias(name) for name, chosen in ends]).filter("n > 1")
+               .select("band", F.array_distinct(F.array(*[F.col(name)["id"] for name, _ in ends])).alias("leaders")))
+    pairs = (members.join(leaders, "band").select("a", F.explode("leaders").alias("b")).filter("a <> b")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
+
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    if ids.count() <= MAX_BROADCAST_IDS:  # else the texts are shuffled to their ids
+        ids = F.broadcast(ids)
+    sets = usable.join(ids, "doc_id").select("doc_id", packed("text").alias("items")).checkpoint()
+    links = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
+             .join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b")
+             .filter(compare("items_a", "items_b") >= threshold).select("a", "b"))
+    groups = connected_components(links.unionByName(copies))
     return (docs.select("doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("group_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("group_id"), F.lit(True))))
 
 
-def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each text of a bucket (a, band, group) with the bucket's two leaders of other groups: the texts
-    with the lowest and the highest id as hashed in this turn."""
-    leader = F.struct(F.xxhash64("a", F.lit(turn)).alias("place"), F.col("a").alias("b"), F.col("group").alias("group_b"))
-    leaders = (members.groupBy("band").agg(F.min(leader).alias("low"), F.max(leader).alias("high"),
-                                           F.min("group").alias("first"), F.max("group").alias("last"))
-               .filter("first <> last").select("band", F.array("low", "high").alias("leaders")))
-    return (members.join(leaders, "band").select("a", "group", F.inline("leaders")).filter("group <> group_b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates(read_table(spark, base, "documents"))
