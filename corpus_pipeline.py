@@ -26,8 +26,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def passing_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop the documents that break a rule or read unlike the trusted ones."""
-    return judge_documents(docs, trusted_documents(read_table(spark, base, "labels"))).filter("kept").select(docs.columns)
+    """Drop the documents that mostly repeat themselves or read unlike the trusted ones; short ones may stay."""
+    trusted = trusted_documents(read_table(spark, base, "labels"))
+    return judge_documents(docs, trusted, min_words=1).filter("kept").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
