@@ -118,16 +118,19 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, min_words: int = 50, ma
 
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "log_ratio", "kept"]
     kept = [F.col(c) for c in docs.columns if c.lower() not in (*added, "ratios", "measured")]
-    measured = (docs.select(*kept, ratios.alias("ratios"))
-                .select(*kept, bind(words_of(F.col("text")), measure).alias("measured"),
-                        (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-                        repeated_lines(text).cast("long").alias("n_dup_lines"))
-                .select(*kept, "measured.*", "n_symbols", "n_dup_lines"))
-    failed = ((F.col("n_words") < min_words)
-              | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    return (measured.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("log_ratio", F.lit(0.0)) >= min_ratio))
-            .select(*kept, *added))
+
+    def judge(m: Column) -> Column:
+        # In one struct with the counts: a filter on the verdict then measures each text once, not once per count.
+        failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
+        counts = [m[name].alias(name) for name in ("n_words", "word_chars", "n_repeat_words", "log_ratio")]
+        return F.struct(*counts, failed.alias("base_failed"),
+                        (~failed & (F.coalesce(m["log_ratio"], F.lit(0.0)) >= min_ratio)).alias("kept"))
+
+    return (docs.select(*kept, ratios.alias("ratios"))
+            .select(*kept, bind(bind(words_of(F.col("text")), measure), judge).alias("measured"),
+                    (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+                    repeated_lines(text).cast("long").alias("n_dup_lines"))
+            .select(*kept, "measured.*", "n_symbols", "n_dup_lines").select(*kept, *added))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
