@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGRAL_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-WHOLE_NUMBER = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 
 def utf8_text(col: Column | str) -> Column:
@@ -29,7 +29,7 @@ def parse_json_value(text: Column) -> Column:
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text is well-formed JSON whose top level is an object."""
-    return parsed.isNotNull() & F.ltrim(text).startswith("{")
+    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
 def _path(name: str) -> str:

@@ -10,16 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Timestamps count microseconds in 64 bits.
+MAX_MILLIS = (2 ** 63 - 1) // 1000 - 1000
+
 
 def epoch_millis_to_second(col: Column) -> Column:
     """Timestamp of ``floor(ms / 1000)`` seconds: milliseconds are dropped,
-    rounding down also before 1970."""
-    return F.timestamp_seconds(F.floor(col / F.lit(1000)).cast("long"))
+    rounding down also before 1970. Values that no timestamp can hold give null."""
+    return F.when(col.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_seconds(F.floor(col / F.lit(1000)).cast("long")))
 
 
 def epoch_millis(col: Column) -> Column:
-    """Timestamp of epoch milliseconds, keeping the milliseconds."""
-    return F.timestamp_millis(col)
+    """Timestamp of epoch milliseconds, keeping the milliseconds. Values that no
+    timestamp can hold give null."""
+    return F.when(col.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(col))
 
 
 def utc_day(col: Column) -> Column:

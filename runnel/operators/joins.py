@@ -16,7 +16,8 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     equi-join on (key, bucket) plus a range check: a busy key is spread over its
     buckets instead of meeting all of its partners in one task.
     """
-    width = int(round(bound_seconds * 1_000_000))
+    bound = int(round(bound_seconds * 1_000_000))
+    width = max(bound, 1)
     lt, rt = F.unix_micros(left[left_time]), F.unix_micros(right[right_time])
     lb = left.filter(F.col(left_key).isNotNull() & F.col(left_time).isNotNull()).withColumn(
         "_lb", F.explode(F.array(*[F.floor(lt / F.lit(width)).cast("long") + d for d in (-1, 0, 1)])))
@@ -24,5 +25,5 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
         "_rb", F.floor(rt / F.lit(width)).cast("long"))
     lt2, rt2 = F.unix_micros(lb[left_time]), F.unix_micros(rb[right_time])
     cond = ((lb[left_key] == rb[right_key]) & (lb["_lb"] == rb["_rb"])
-            & (F.abs(lt2 - rt2) <= F.lit(width)))
+            & (F.abs(lt2 - rt2) <= F.lit(bound)))
     return lb.join(rb, cond, "inner").drop("_lb", "_rb")

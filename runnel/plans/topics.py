@@ -18,7 +18,8 @@ from runnel.sources.decoded import (CLICK_FIELDS, ORDER_FIELDS, PAGE_STATUS_FIEL
                                     word_lines)
 from runnel.sources.catalog import save_in_database
 from runnel.sources.sinks import as_messages, by_key, insert_by_position, json_value, round_robin, write_topic_files
-from runnel.sources.topics import from_offsets, load_offsets, offset_ranges, read_messages, read_topic
+from runnel.sources.tables import path_exists
+from runnel.sources.topics import from_offsets, offset_ranges, read_messages, read_topic
 
 
 def _duck_field(name: str, dtype: str, j: str = "j") -> str:
@@ -65,24 +66,25 @@ FROM topic_messages WHERE topic = 'text_pairs'
 """
 
 
+OFFSETS = "topic string, partition int, next_offset long"
+
+
 def incremental_topic_scan(spark: SparkSession, base: str, topic_name: str, offsets_path: str) -> DataFrame:
     """Read a topic from the offsets stored by the previous run (earliest when
     none are stored), store the next offsets for the following run, and return
     the rows read. The rows are checkpointed first, so storing the offsets does
     not change what this run returns."""
-    try:
-        start = load_offsets(spark, offsets_path, topic_name)
-    except Exception:  # first run: nothing stored yet
-        start = "earliest"
+    stored = (spark.read.schema(OFFSETS).json(offsets_path).checkpoint(eager=True)
+              if path_exists(spark, offsets_path) else spark.createDataFrame([], OFFSETS))
+    start = {r["partition"]: r["next_offset"] for r in stored.where(F.col("topic") == topic_name).collect()} or "earliest"
     rows = from_offsets(read_topic(spark, base, topic_name), start).checkpoint(eager=True)
     if rows.take(1):
         previous = start if isinstance(start, dict) else {}
         nxt = {r["partition"]: r["next_offset"] for r in
                rows.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).collect()}
         merged = {**previous, **nxt}
-        spark.createDataFrame([(topic_name, p, o) for p, o in sorted(merged.items())],
-                              "topic string, partition int, next_offset long") \
-            .coalesce(1).write.mode("overwrite").json(offsets_path)
+        own = spark.createDataFrame([(topic_name, p, o) for p, o in sorted(merged.items())], OFFSETS)
+        stored.where(F.col("topic") != topic_name).unionByName(own).coalesce(1).write.mode("overwrite").json(offsets_path)
     return rows.select("partition", "offset", "timestamp", "key", "value")
 
 

@@ -233,7 +233,7 @@ def account_daily_net_flow(spark: SparkSession, base: str) -> DataFrame:
 
 # Validation rules of the transfer topic, in the order reasons are listed.
 VALIDATION_RULES = ["missing_time", "bad_account", "bad_direction", "missing_amount", "missing_type"]
-ACCOUNT_PATTERN = r"^AC[0-9]{10}$"
+ACCOUNT_PATTERN = r"^AC[0-9]{10}\z"
 
 
 def validation_reasons(df: DataFrame) -> DataFrame:

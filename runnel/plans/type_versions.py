@@ -9,6 +9,7 @@ from runnel.functions.time import utc_day
 from runnel.operators.asof import BEFORE_FIRST, DELETE, VERSION, asof_join, validity_intervals
 from runnel.operators.partitioning import join_dimension
 from runnel.plans.transfers import first_arrivals, normalize_transfers
+from runnel.sources.tables import path_exists
 from runnel.sources.transfers import read_transfers, transfer_messages
 from runnel.sources.type_log import latest_per_key, read_type_log, type_versions
 
@@ -240,10 +241,7 @@ def merge_ledger(spark: SparkSession, base: str, ledger_path: str) -> DataFrame:
     replaces.
     """
     new = enriched_ledger(spark, base)
-    try:
-        old = spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
-    except Exception:  # first run: no ledger yet
-        old = None
+    old = spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS) if path_exists(spark, ledger_path) else None
     if old is None:
         merged = new
     else:

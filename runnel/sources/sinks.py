@@ -29,10 +29,11 @@ def insert_by_position(df: DataFrame, target: StructType) -> DataFrame:
 def round_robin(df: DataFrame, partitions: int) -> DataFrame:
     """Spread rows over ``partitions`` topic partitions in turn.
 
-    Each task numbers its rows from its own starting point, so consecutive rows
-    go to consecutive partitions without any shuffle.
+    Each task numbers its rows and starts at a partition of its own, so small tasks
+    are spread too, without any shuffle.
     """
-    return df.withColumn("partition", F.pmod(F.monotonically_increasing_id(), F.lit(partitions)).cast("int"))
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return df.withColumn("partition", F.pmod(row + F.spark_partition_id(), F.lit(partitions)).cast("int"))
 
 
 def by_key(df: DataFrame, key: str, partitions: int) -> DataFrame:

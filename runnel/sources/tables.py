@@ -27,6 +27,23 @@ SCHEMAS = {
 }
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, on whatever file system it names."""
+    system, place = _file_system(spark, path)
+    return system.exists(place)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than one file."""
+    system, place = _file_system(spark, path)
+    return system.getFileStatus(place).isDirectory()
+
+
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base`` with its declared schema when it has one;
     columns are pruned by later selects."""
