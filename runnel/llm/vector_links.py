@@ -96,13 +96,14 @@ def usable(vector: Column, size: int) -> Column:
     return F.coalesce((F.size(vector) == size) & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, sample: int = 20_000, vectors_per_code: int = 40) -> DataFrame:
+def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, sample: int = 20_000, vectors_per_code: int = 200) -> DataFrame:
     """Per row of ``vectors`` (vec_id, embedding, label): vec_id, n_links, component_id and kept.
 
     Only rows with equal, non-null labels are compared. Vectors that are null, zero, of an unusual
     length, or hold null or non-finite numbers have no links and are their own component. Repeated
     rows count as vectors of their own. The codebooks are fitted on at most about ``sample``
-    vectors; every vector is indexed and searched.
+    vectors; every vector is indexed and searched. The number of codes grows with the cube root of
+    the vectors: a search hands its vector to each cell it visits, which costs more than comparing it there.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -116,7 +117,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, sample: int = 20_
 
     points = sampled(classes, F.col("id"), min(1.0, sample / usual["n"])).select("embedding").toPandas()["embedding"]
     points = unit(np.stack(list(points))) if len(points) else np.eye(1, usual["size"])
-    half, n_codes = usual["size"] // 2, int(np.clip(np.sqrt(usual["n"] / vectors_per_code), 2, 1024))
+    half, n_codes = usual["size"] // 2, int(np.clip(np.cbrt(usual["n"] / vectors_per_code), 2, 1024))
     books = spark.sparkContext.broadcast([fit_codebook(points[:, :half], n_codes), fit_codebook(points[:, half:], n_codes)])
     reach = 2 - 2 * min_cosine + SLACK
 
