@@ -9,6 +9,7 @@ from runnel.functions.time import utc_day
 from runnel.operators.asof import BEFORE_FIRST, DELETE, VERSION, asof_join, validity_intervals
 from runnel.operators.partitioning import join_dimension
 from runnel.plans.transfers import first_arrivals, normalize_transfers
+from runnel.session import run_folder
 from runnel.sources.tables import path_exists
 from runnel.sources.transfers import read_transfers, transfer_messages
 from runnel.sources.type_log import latest_per_key, read_type_log, type_versions
@@ -207,54 +208,95 @@ FROM r WHERE reason IS NOT NULL
 
 # -- ledger ----------------------------------------------------------------------------
 
-LEDGER_COLUMNS = ["trans_id", "event_date", "trans_date_time", "account", "tran_direct", "amount",
-                  "target_account", "tran_type_id", "tran_type_name", "copies"]
+LEDGER_DETAILS = ["event_date", "trans_date_time", "account", "tran_direct", "amount", "target_account",
+                  "tran_type_id", "tran_type_name"]
+LEDGER_COLUMNS = ["trans_id", *LEDGER_DETAILS, "copies"]
+# With every row the ledger stores when its message arrived, and per topic partition the last message
+# of the id that ``copies`` counts.
+LEDGER_STATE = ["arrival", "counted"]
 
 
-def enriched_ledger(spark: SparkSession, base: str) -> DataFrame:
-    """One row per transfer id from its first arrival, account and direction
+def enriched_ledger(spark: SparkSession, base: str, messages: DataFrame) -> DataFrame:
+    """One row per transfer id from its first arrival among ``messages``, account and direction
     normalized, the type name valid at its time, and its UTC event date."""
-    firsts = first_arrivals(read_transfers(spark, base))
-    firsts = (firsts.withColumn("_target", F.col("target_account"))
-                    .transform(normalize_transfers)
-                    .withColumn("target_account", F.col("_target")).drop("_target"))
+    firsts = (first_arrivals(messages).withColumn("_target", F.col("target_account"))
+              .transform(normalize_transfers)
+              .withColumn("target_account", F.col("_target")).drop("_target")
+              .withColumn("arrival", F.struct("msg_timestamp", "msg_partition", "msg_offset")))
     j = with_type_as_of(firsts, type_intervals(spark, base))
-    return j.select(
+    rows = j.select(
         "trans_id", utc_day(F.col("trans_date_time")).alias("event_date"), "trans_date_time", "account",
         "tran_direct", "amount", "target_account", "tran_type_id",
-        F.when(F.col("kind") == F.lit(VERSION), F.col("tran_type_name")).alias("tran_type_name"), "copies")
+        F.when(F.col("kind") == F.lit(VERSION), F.col("tran_type_name")).alias("tran_type_name"), "copies", "arrival")
+    last = (messages.groupBy(F.col("trans_id").alias("_id"), "msg_partition").agg(F.max("msg_offset").alias("last"))
+            .groupBy("_id").agg(F.map_from_entries(F.collect_list(F.struct("msg_partition", "last"))).alias("counted")))
+    return rows.join(last, F.col("trans_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
 def enriched_transfer_ledger(spark: SparkSession, base: str) -> DataFrame:
-    """The daily-partitioned transfer ledger's rows (see :func:`merge_ledger`)."""
-    return enriched_ledger(spark, base)
+    """Build the daily-partitioned transfer ledger in a new folder and return its rows (see :func:`merge_ledger`)."""
+    return merge_ledger(spark, base, f"{run_folder(spark, 'ledger')}/table")
+
+
+def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The rows of a stored ledger."""
+    return _stored_ledger(spark, ledger_path).select(*LEDGER_COLUMNS)
+
+
+def _stored_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    # A row without copies only keeps the partition of a day whose last transfer moved to another day.
+    return (spark.read.parquet(ledger_path).withColumn("event_date", F.col("event_date").cast("date"))
+            .where(F.col("copies").isNotNull()))
 
 
 def merge_ledger(spark: SparkSession, base: str, ledger_path: str) -> DataFrame:
-    """Merge the ledger rows of ``base`` into the table at ``ledger_path``,
-    partitioned by event_date, keyed by trans_id.
-
-    Existing and new rows are combined and the row with the earliest arrival
-    wins per trans_id, so re-running on the same input changes nothing. Only
-    the touched event_date partitions are rewritten (dynamic overwrite); the
-    combined rows are checkpointed first so the write never reads the files it
-    replaces.
+    """Merge the transfers of ``base`` into the table at ``ledger_path``, which is partitioned by
+    event_date and has one row per trans_id.
+
+    The first arrival of an id gives its row, whichever run brings it, and ``copies`` adds up over
+    runs. Messages that the ledger has counted are left out first, so a repeated run changes
+    nothing; this takes the messages of a topic partition to land in the order of their offsets.
+    Only the days of new messages, and of stored rows with their ids, are rewritten. The merged
+    rows are checkpointed first, so the write never reads the files it replaces.
     """
-    new = enriched_ledger(spark, base)
-    old = spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS) if path_exists(spark, ledger_path) else None
-    if old is None:
-        merged = new
+    messages = read_transfers(spark, base)
+    if not path_exists(spark, ledger_path):
+        merged = enriched_ledger(spark, base, messages)
+        days = []
     else:
-        touched = new.select("event_date").distinct()
-        old_touched = old.join(touched, old["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
-        both = old_touched.withColumn("_new", F.lit(1)).unionByName(new.withColumn("_new", F.lit(0)))
-        w = Window.partitionBy("trans_id").orderBy(F.col("_new").asc())
-        merged = (both.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-                      .drop("_r", "_new"))
-        merged = merged.checkpoint(eager=True)
-    (merged.select(*LEDGER_COLUMNS).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(ledger_path))
-    return spark.read.parquet(ledger_path)
+        stored = _stored_ledger(spark, ledger_path)
+        counted = stored.select(F.col("trans_id").alias("_id"), "counted")
+        fresh = (messages.join(counted, F.col("trans_id").eqNullSafe(F.col("_id")), "left")
+                 .where(F.coalesce(F.col("counted")[F.col("msg_partition")], F.lit(-1)) < F.col("msg_offset"))
+                 .select(messages.columns))
+        new = enriched_ledger(spark, base, fresh).checkpoint(eager=True)
+        ids = new.select(F.col("trans_id").alias("_id"))
+        moved = stored.join(ids, F.col("trans_id").eqNullSafe(F.col("_id")), "left_semi")
+        days = [r[0] for r in new.select("event_date").union(moved.select("event_date")).distinct().collect()]
+        touched = F.col("event_date").isin([d for d in days if d is not None])
+        if None in days:
+            touched = touched | F.col("event_date").isNull()
+        merged = _merged_rows(stored.where(touched), new).checkpoint(eager=True)
+    kept_days = spark.createDataFrame([(d,) for d in days], "event_date date")
+    (merged.select(*LEDGER_COLUMNS, *LEDGER_STATE).unionByName(kept_days, allowMissingColumns=True)
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("event_date").parquet(ledger_path))
+    return read_ledger(spark, ledger_path)
+
+
+def _merged_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per id of either side: that of the earlier arrival, with the copies of both."""
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col("trans_id").alias(f"{name}_id"), F.struct("arrival", *LEDGER_DETAILS).alias(f"{name}_row"),
+                           F.col("copies").alias(f"{name}_copies"), F.col("counted").alias(f"{name}_counted"))
+
+    nothing = F.create_map().cast("map<int,bigint>")
+    both = side(stored, "old").join(side(new, "new"), F.col("old_id").eqNullSafe(F.col("new_id")), "full_outer")
+    return both.select(
+        F.coalesce("old_id", "new_id").alias("trans_id"), F.least("old_row", "new_row").alias("row"),
+        (F.coalesce("old_copies", F.lit(0)) + F.coalesce("new_copies", F.lit(0))).alias("copies"),
+        F.map_zip_with(F.coalesce("old_counted", nothing), F.coalesce("new_counted", nothing),
+                       lambda _, old, new: F.greatest(old, new)).alias("counted")).select("trans_id", "row.*", "copies", "counted")
 
 
 def type_version_usage(spark: SparkSession, base: str) -> DataFrame:

@@ -27,6 +27,9 @@ SCHEMAS = {
 }
 
 
+SNAPSHOT = "snapshot-"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path``, on whatever file system it names."""
     system, place = _file_system(spark, path)
@@ -39,6 +42,26 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(place).isDirectory()
 
 
+def _snapshots(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The numbers of the snapshots at ``path``, and whether each was written to its end."""
+    system, place = _file_system(spark, path)
+    if not system.exists(place):
+        return {}
+    folders = [f.getPath() for f in system.listStatus(place) if f.getPath().getName().startswith(SNAPSHOT)]
+    return {int(f.getName().removeprefix(SNAPSHOT)): path_exists(spark, f"{f}/_SUCCESS") for f in folders}
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete snapshot of the table at ``path``; None if there is none."""
+    complete = [number for number, done in _snapshots(spark, path).items() if done]
+    return spark.read.parquet(f"{path}/{SNAPSHOT}{max(complete)}") if complete else None
+
+
+def write_snapshot(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as the next snapshot of the table at ``path``; older ones stay."""
+    rows.write.parquet(f"{path}/{SNAPSHOT}{max(_snapshots(spark, path), default=0) + 1}")
+
+
 def _file_system(spark: SparkSession, path: str):
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place

@@ -41,3 +41,12 @@ def _bytes(text):
 
 def message(topic, partition, offset, arrival, value, key=None):
     return (topic, partition, offset, ts(arrival), _bytes(key), _bytes(value))
+
+
+CHANGE_DDL = ("id bigint, file string, pos bigint, row int, op string, ts_ms bigint, "
+              "after struct<name:string,email:string,tier:string,balance:bigint,note:string>")
+
+
+def change(id, pos, op, ts_ms):
+    """A change event of a row, as the change readers flatten it."""
+    return (id, "log.1", pos, 0, op, ts_ms, None if op == "d" else (f"name at {pos}", None, None, pos, None))

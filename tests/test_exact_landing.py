@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import MESSAGE_DDL, TRANSFER_DDL, message, transfer, ts
+from helpers import CHANGE_DDL, change, MESSAGE_DDL, TRANSFER_DDL, message, transfer, ts
 from runnel.functions.codecs import is_json_object, parse_json_value
 from runnel.functions.time import epoch_millis, epoch_millis_to_second
 from runnel.operators.joins import interval_join
@@ -61,12 +61,12 @@ def test_offsets_of_two_topics_are_kept(spark, scratch_dir):
 
 
 def test_an_unreadable_history_is_not_overwritten(spark, scratch_dir):
-    # A deliberately corrupted file, made up for the test.
     path = f"{scratch_dir}/history"
-    versions = spark.createDataFrame([(1,)], "id long")
-    versions.write.parquet(path)
-    with open(f"{path}/part-broken.parquet", "wb") as file:
+    events = spark.createDataFrame([change(1, 1, "c", 1000)], CHANGE_DDL)
+    merge_history(spark, path, events)
+    # A deliberately corrupted file, made up for the test.
+    with open(f"{path}/snapshot-1/part-broken.parquet", "wb") as file:
         file.write(b"not parquet")
     with pytest.raises(Exception):
-        merge_history(spark, path, versions)
-    assert spark.read.parquet(f"{path}/part-0*").count() == 1
+        merge_history(spark, path, events)
+    assert spark.read.parquet(f"{path}/snapshot-1/part-0*").count() == 1

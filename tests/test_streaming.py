@@ -115,15 +115,20 @@ def test_ledger_merge_is_idempotent(spark, sf_small, scratch_dir):
     assert n == type_versions.enriched_transfer_ledger(spark, sf_small).count()
 
 
-def test_history_merge_closes_current_versions(spark, sf_small, scratch_dir):
-    hist = changes.member_history_scd2(spark, sf_small)
+def test_history_merge_in_two_runs_equals_one(spark, sf_small, scratch_dir):
+    events = changes.of_table(changes.read_changes(spark, sf_small), "shop.member")
+    middle = events.agg(F.percentile_approx(F.struct("file", "pos")["pos"], 0.5)).first()[0]
+    first_file = events.agg(F.min("file")).first()[0]
+    is_early = (F.col("file") == first_file) & (F.col("pos") <= middle)
+    early, late = events.where(is_early), events.where(~is_early)
+    assert early.count() > 0 and late.count() > 0
     path = f"{scratch_dir}/history"
-    early = hist.where(F.col("file") <= "binlog.000001")
     stored = changes.merge_history(spark, path, early).count()
-    merged = changes.merge_history(spark, path, hist)
-    assert merged.count() == hist.count()
-    assert merged.groupBy("id").agg(F.sum(F.col("is_current").cast("int")).alias("c")).where("c > 1").count() == 0
-    assert stored <= merged.count()
+    merged = changes.merge_history(spark, path, late)
+    rows = sorted(map(tuple, merged.collect()), key=repr)
+    assert 0 < stored < len(rows)
+    assert rows == sorted(map(tuple, changes.row_versions(events).collect()), key=repr)
+    assert sorted(map(tuple, changes.merge_history(spark, path, events).collect()), key=repr) == rows
 
 
 def test_namespaced_table(spark, sf_small):
@@ -172,6 +177,8 @@ def test_stream_jobs_equal_their_batch_definitions(spark, sf_small):
                 transfers.running_account_total_changelog(spark, sf_small))
     assert same(jobs.stream_transfer_type_as_of(spark, sf_small), type_versions.transfer_type_as_of(spark, sf_small))
     early = jobs.daily_totals_early_results(spark, sf_small)
+    # Days show totals before their last one.
+    assert early.groupBy("window_start", "tran_direct").count().where("count >= 3").count() > 0
     final = early.groupBy("window_start", "tran_direct").agg(F.max_by("running_total", "batch_id").alias("t"))
     daily = transfers.daily_direction_totals(spark, sf_small).select("window_start", "tran_direct", "one_day_amount_sum")
     assert same(final, daily)
