@@ -397,6 +397,35 @@ FROM w WHERE trans_date_time IS NOT NULL AND trans_date_time <= wm
 """
 
 
+def daily_close_corrections(spark: SparkSession, base: str, delay_seconds: int = 10) -> DataFrame:
+    """Per UTC day and direction, the total known when the day closed, what arrived afterwards, and
+    the corrected total. A day closes when the watermark reaches its last millisecond."""
+    t = transfer_messages(spark, base, ["trans_date_time", "tran_direct", "amount", "msg_timestamp"])
+    flagged = flag_late(t, "trans_date_time", ARRIVAL_ORDER, delay_seconds, window_seconds=86_400)
+    return (flagged.where(F.col("trans_date_time").isNotNull())
+                   .groupBy(tumbling("trans_date_time", DAY).alias("w"), "tran_direct")
+                   .agg(F.sum(F.when(~F.col("_late"), F.col("amount"))).alias("closed_amount_sum"),
+                        F.sum(F.when(F.col("_late"), F.col("amount"))).alias("late_amount_sum"),
+                        F.sum("amount").alias("one_day_amount_sum"), F.count_if("_late").alias("late_messages"))
+                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tran_direct",
+                           "closed_amount_sum", "late_amount_sum", "one_day_amount_sum", "late_messages"))
+
+
+DAILY_CLOSE_CORRECTIONS_SQL = """
+WITH m AS (SELECT DISTINCT msg_partition, msg_offset, trans_date_time, tran_direct, amount, msg_timestamp FROM transfers),
+w AS (SELECT *, date_trunc('day', timezone('UTC', trans_date_time)) AS window_start,
+             timezone('UTC', MAX(trans_date_time) OVER (ORDER BY msg_timestamp, msg_partition, msg_offset
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - INTERVAL 10 SECOND AS wm FROM m),
+f AS (SELECT *, coalesce(window_start + INTERVAL 1 DAY - INTERVAL 1 MILLISECOND <= wm, false) AS late
+      FROM w WHERE trans_date_time IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, tran_direct,
+       CAST(SUM(amount) FILTER (NOT late) AS BIGINT) AS closed_amount_sum,
+       CAST(SUM(amount) FILTER (late) AS BIGINT) AS late_amount_sum,
+       CAST(SUM(amount) AS BIGINT) AS one_day_amount_sum, COUNT(*) FILTER (late) AS late_messages
+FROM f GROUP BY window_start, tran_direct
+"""
+
+
 def on_time_transfers(transfers: DataFrame, delay_seconds: int = 10) -> DataFrame:
     """Transfer messages that a stream with a ``delay_seconds`` watermark keeps."""
     flagged = flag_late(transfers, "trans_date_time", ARRIVAL_ORDER, delay_seconds)
