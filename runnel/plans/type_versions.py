@@ -214,6 +214,11 @@ LEDGER_COLUMNS = ["trans_id", *LEDGER_DETAILS, "copies"]
 # With every row the ledger stores when its message arrived, and per topic partition the last message
 # of the id that ``copies`` counts.
 LEDGER_STATE = ["arrival", "counted"]
+# Declared, as a ledger without transfers has no file to take it from.
+LEDGER_SCHEMA = ("trans_id bigint, trans_date_time timestamp, account string, tran_direct string, amount bigint, "
+                 "target_account string, tran_type_id int, tran_type_name string, copies bigint, "
+                 "arrival struct<msg_timestamp:timestamp,msg_partition:int,msg_offset:bigint>, "
+                 "counted map<int,bigint>, event_date date")
 
 
 def enriched_ledger(spark: SparkSession, base: str, messages: DataFrame) -> DataFrame:
@@ -245,8 +250,7 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
 
 def _stored_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     # A row without copies only keeps the partition of a day whose last transfer moved to another day.
-    return (spark.read.parquet(ledger_path).withColumn("event_date", F.col("event_date").cast("date"))
-            .where(F.col("copies").isNotNull()))
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("copies").isNotNull())
 
 
 def merge_ledger(spark: SparkSession, base: str, ledger_path: str) -> DataFrame:

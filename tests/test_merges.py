@@ -37,6 +37,11 @@ def test_ledger_row_moves_when_an_earlier_arrival_lands_later(spark, scratch_dir
     assert _merge(spark, scratch_dir, "three", earlier) == {1: (11, 2, 2)}
 
 
+def test_ledger_starts_without_transfers(spark, scratch_dir):
+    assert _merge(spark, scratch_dir, "one", []) == {}
+    assert _merge(spark, scratch_dir, "two", [transfer(1, 100, "a", 10)]) == {1: (10, 1, 1)}
+
+
 def test_history_closes_a_version_on_a_delete_of_a_later_run(spark, scratch_dir):
     runs = [[change(1, 1, "c", 1000), change(2, 2, "c", 1000), change(None, 3, "c", 1000)],
             [change(1, 4, "d", 2000), change(2, 5, "u", 3000)], [change(2, 5, "u", 3000), change(2, 6, "d", 4000)]]
