@@ -5,9 +5,10 @@ and by a damped inverse document frequency. Improved consistent weighted samplin
 that two texts share with a probability equal to their weighted Jaccard similarity. Samples are
 banded; texts that share a band are candidates, and the exact similarity decides.
 
-Copies of one text are compared once. Within a bucket every text is compared with a few leaders
-instead of with all others: the texts that come first or last in several hashed orders of all
-ids. The same texts lead most buckets of a group, so a group of thousands holds together by few pairs.
+Copies of one text are compared once. Within a bucket every text is first compared with a few
+leaders: the texts that come first or last in several hashed orders of all ids. The same texts lead
+most buckets of a group, so few pairs join most of a group of thousands. Texts that share a bucket
+but no group after that are then all compared with each other, in blocks that are dealt over tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ DAMPING = 0.1
 ORDERS = 3
 MAX_BROADCAST_IDS = 500_000
 STEP = 2048  # shingles that are sampled at once
+BLOCK_TEXTS, BLOCK_CHARS = 512, 1 << 23
 
 _random = np.random.default_rng(20240304)
 _POWERS = np.cumprod(np.full(4096, 0x100000001B3, np.uint64), dtype=np.uint64)
@@ -109,6 +111,40 @@ def _unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data[:half], np.uint32), np.frombuffer(data[half:], np.float32)
 
 
+def joined_groups(sets: list[bytes], groups: np.ndarray, unmet: np.ndarray, threshold: float) -> list[tuple]:
+    """Pairs of groups that similar texts join, enough of them to connect all that belong together.
+
+    ``unmet`` marks the pairs of texts to compare, in both directions. The text with the most pairs
+    left goes first and meets all its partners at once; pairs whose groups are joined by then are done.
+    """
+    unpacked = [_unpack(data) for data in sets]
+    _, places = np.unique(np.concatenate([hashes for hashes, _ in unpacked]), return_inverse=True)
+    places = np.split(places, np.cumsum([len(hashes) for hashes, _ in unpacked])[:-1])
+    totals = np.array([weight.sum(dtype=np.float64) for _, weight in unpacked])
+    own = np.zeros(1 + max(place.max() for place in places), np.float32)
+    unmet, names, found = unmet.copy(), groups.copy(), []
+    left = unmet.sum(axis=1)
+    while left.any():
+        x = left.argmax()
+        # The common weight is at most the smaller total.
+        near = np.minimum(totals, totals[x]) >= (threshold - 1e-6) * np.maximum(totals, totals[x])
+        others = np.flatnonzero(unmet[x] & near & (names != names[x]))
+        left -= unmet[x]
+        left[x] = 0
+        unmet[x] = unmet[:, x] = False
+        if not len(others):
+            continue
+        own[places[x]] = unpacked[x][1]
+        starts = np.cumsum([0, *[len(places[y]) for y in others[:-1]]])
+        shared = np.minimum(own[np.concatenate([places[y] for y in others])], np.concatenate([unpacked[y][1] for y in others]))
+        common = np.add.reduceat(shared, starts, dtype=np.float64)
+        own[places[x]] = 0
+        for name in set(names[others[common / (totals[x] + totals[others] - common) >= threshold]]):
+            found.append((names[x], name))
+            names[names == name] = names[x]
+    return found
+
+
 def shingle_rarity(docs: DataFrame) -> np.ndarray:
     """By hash bucket, 1 for shingles of few documents, less for those of many.
 
@@ -160,8 +196,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype=float)
 
-    sketches = usable.select("doc_id", F.md5("text").alias("digest"), sketch("text").alias("bands")).checkpoint()
-    classes = sketches.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
+    sketches = usable.select("doc_id", F.md5("text").alias("digest"), F.length("text").alias("chars"),
+                             sketch("text").alias("bands")).checkpoint()
+    classes = sketches.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("chars").alias("chars"),
+                                             F.first("bands").alias("bands"))
     copies = (sketches.select("doc_id", "digest").join(classes.select("digest", "first_id"), "digest")
               .filter("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
 
@@ -169,18 +207,45 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     place = lambda order: F.struct(F.xxhash64("a", F.lit(order)).alias("place"), F.col("a").alias("id"))
     ends = [(f"{end}{order}", pick(place(order))) for order in range(ORDERS) for end, pick in (("first", F.min), ("last", F.max))]
     leaders = (members.groupBy("band").agg(F.count("*").alias("n"), *[chosen.alias(name) for name, chosen in ends]).filter("n > 1")
-               .select("band", F.array_distinct(F.array(*[F.col(name)["id"] for name, _ in ends])).alias("leaders")))
+               .select("band", "n", F.array_distinct(F.array(*[F.col(name)["id"] for name, _ in ends])).alias("leaders")).checkpoint())
     pairs = (members.join(leaders, "band").select("a", F.explode("leaders").alias("b")).filter("a <> b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
     if ids.count() <= MAX_BROADCAST_IDS:  # else the texts are shuffled to their ids
         ids = F.broadcast(ids)
-    sets = usable.join(ids, "doc_id").select("doc_id", packed("text").alias("items")).checkpoint()
+    sets = usable.join(ids, "doc_id").select("doc_id", F.md5("text").alias("digest"), packed("text").alias("items")).checkpoint()
     links = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
              .join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b")
              .filter(compare("items_a", "items_b") >= threshold).select("a", "b"))
     groups = connected_components(links.unionByName(copies))
+
+    # Where at most one text of a bucket doesn't lead, all its pairs have met.
+    crowded = leaders.filter(F.col("n") > F.size("leaders") + 1).select("band")
+    crowd = (classes.join(groups, F.col("first_id") == F.col("id"), "left")
+             .select(F.col("first_id").alias("doc_id"), "digest", "chars", "bands", F.coalesce("component", "first_id").alias("group"),
+                     F.explode("bands").alias("band")).join(crowded, "band").checkpoint())
+    blocks = (crowd.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.greatest(
+        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
+        .filter("least <> most").select("band", "blocks"))
+    dealt = (crowd.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("doc_id", "digest", "group", "bands", "band", "block", F.least("block", "other").alias("one"),
+                     F.greatest("block", "other").alias("two")))
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        group, block, keys = rows["group"].to_numpy(), rows["block"].to_numpy(), np.stack(list(rows["bands"]))
+        unmet = group[:, None] != group
+        if rows["one"].iloc[0] != rows["two"].iloc[0]:
+            unmet &= block[:, None] != block
+        for earlier in keys.T[:np.flatnonzero(keys[0] == rows["band"].iloc[0])[0]]:
+            unmet &= earlier[:, None] != earlier  # these meet in the first bucket that they share
+        return pd.DataFrame(joined_groups(list(rows["items"]), group, unmet, threshold), columns=["a", "b"], dtype=group.dtype)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    joined = (dealt.join(sets, ["doc_id", "digest"]).groupBy("band", "one", "two")
+              .applyInPandas(meet, f"a {id_type}, b {id_type}"))
+    groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(joined))
     return (docs.select("doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("group_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("group_id"), F.lit(True))))

@@ -75,6 +75,24 @@ def test_near_copies_form_groups(spark):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_groups_of_edited_copies_equal_brute_force(spark):
+    # Copies of one made-up text, each edited on its own, so that many pairs lie near the threshold.
+    dice = random.Random(8)
+    base = [f"w{dice.randint(0, 9999)}" for _ in range(200)]
+    texts = [" ".join(f"x{dice.randint(0, 10 ** 9)}" if dice.random() < 0.035 else w for w in base) for _ in range(700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rarity = minhash.shingle_rarity(docs)
+    sets = [(hashes, minhash.weights(hashes, counts, rarity)) for hashes, counts in map(minhash.shingles, texts)]
+    keys, packed = np.stack([minhash.bands(*s) for s in sets]), [minhash._pack(*s) for s in sets]
+    groups = np.arange(len(texts))
+    for i in range(len(texts)):
+        for j in np.flatnonzero((keys[i] == keys[:i]).any(axis=1)):
+            if groups[i] != groups[j] and minhash.similarity(packed[i], packed[j]) >= 0.8:
+                groups[np.isin(groups, [groups[i], groups[j]])] = min(groups[i], groups[j])
+    found = {r.doc_id: r.group_id for r in minhash.near_duplicates(docs).collect()}
+    assert found == dict(enumerate(groups.tolist()))
+
+
 def test_vector_links_equal_brute_force(spark):
     dice = np.random.default_rng(6)
     centres = dice.normal(size=(20, 16))
