@@ -2,9 +2,10 @@
 
 Markup is stripped into lines, one per block element. The lengths of the lines are summed over
 a sliding window; the text starts where the sums surge and ends where they dive to nothing, and
-everything between is kept, short paragraphs included. Scripts, styles, forms, menus and other
-elements that can't be main text leave gaps without text. Where a page marks its article, only
-text inside it has weight; elsewhere links have none.
+everything between is kept, short paragraphs and links included. A title and byline right before the
+surge belong to the text. Scripts, styles, forms, menus and other elements that can't be main text
+leave gaps without text, except inside an article. Where a page marks its article, only text inside
+it counts; elsewhere links have no weight.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
 NEVER = {"head", "nav", "footer", "aside", "form", "button", "select", "template", "svg", "canvas", "object", "menu",
          "dialog", "audio", "video", "datalist", "map"}
 ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Names of classes, ids and roles that mark boilerplate.
 MARKED = re.compile(
     r"(?:(?:site|page|global|top|main|left|right|user|reader|post|article|cookie|web)[-_]?)?"
@@ -44,22 +46,23 @@ HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?tru
 WINDOW = 3
 
 
-def page_lines(page: str) -> list[tuple[str, int, int, bool]]:
-    """The page's lines as (text, length, length outside links, inside an article).
+def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
+    """The page's lines as (text, length outside links, inside an article, heading).
 
-    An element that can't be main text leaves one line without text.
+    An element that can't be main text leaves one line without text, unless it is inside an article.
     """
     tokens, n = list(TOKEN.finditer(page)), 0
     ends = _end_tags(tokens)
-    lines: list[tuple[str, int, int, bool]] = []
+    lines: list[tuple[str, int, bool, bool]] = []
     parts: list[str] = []
     plain = links = articles = 0
+    heading = False
 
     def end_line() -> None:
         nonlocal plain
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, len(text), min(plain, len(text)), articles > 0))
+            lines.append((text, min(plain, len(text)), articles > 0, heading))
         parts.clear()
         plain = 0
 
@@ -77,10 +80,12 @@ def page_lines(page: str) -> list[tuple[str, int, int, bool]]:
             end_line()
         elif name in ("br", "img"):
             parts.append(" ")
+        if name in HEADINGS:
+            heading = opens
         if opens and name not in VOID:
             if name in RAW or _is_boilerplate(name, token[3], articles > 0):
-                if name in BLOCKS:
-                    lines.append(("", 0, 0, False))
+                if name in BLOCKS and not articles:
+                    lines.append(("", 0, False, False))
                 n = ends.get(n, n) + 1
                 continue
         if name in ARTICLE:
@@ -130,28 +135,41 @@ def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
     return any(MARKED.fullmatch(word) for found in NAMES.findall(attributes) for word in "".join(found).split())
 
 
+def _with_title(lines: list[tuple[str, int, bool, bool]], weights: list[int], start: int, end: int) -> int:
+    """Where the text that surges at ``start`` begins, not before ``end``.
+
+    Lines with weight right before it belong to it, and so do headings less than a window away, links
+    or not. A gap ends the search.
+    """
+    at = start
+    while at > end and start - at < WINDOW and lines[at - 1][0]:
+        at -= 1
+        if weights[at] and at == start - 1 or lines[at][3]:
+            start = at
+    return start
+
+
 def main_text(page: str, surge: int = 60) -> str:
     """The main text: blocks joined by an empty line; empty if there is none.
 
-    ``surge`` characters in a window begin the text on pages that mark no article. If no window
-    has that many, every line with text outside links counts.
+    ``surge`` characters in a window begin the text. If no window has that many, any line with
+    weight does.
     """
     lines = page_lines(page)
-    if any(inside for *_, inside in lines):
-        weights, least = [length if inside else 0 for _, length, _, inside in lines], 1
+    if any(inside for _, _, inside, _ in lines):
+        lines = [line if line[2] else ("", 0, False, False) for line in lines]
+        weights = [len(text) for text, *_ in lines]
     else:
-        weights = [plain for _, _, plain, _ in lines]
-        sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
-        least = surge if max(sums, default=0) >= surge else 1
-    kept, inside = [], False
-    for i, (text, *_) in enumerate(lines):
-        ahead = sum(weights[i:i + WINDOW])
-        if not inside and weights[i] and ahead >= least:
-            inside = True
-        elif inside and not ahead:
-            inside = False
-        if inside and weights[i]:
-            kept.append(text)
+        weights = [plain for _, plain, *_ in lines]
+    sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
+    least = surge if max(sums, default=0) >= surge else 1
+    kept, end = [], 0
+    for i in range(len(lines)):
+        if i >= end and weights[i] and sums[i] >= least:
+            start, end = _with_title(lines, weights, i, end), i
+            while end < len(lines) and sums[end]:
+                end += 1
+            kept += [text for text, *_ in lines[start:end] if text]
     return "\n\n".join(kept)
 
 

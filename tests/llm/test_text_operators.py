@@ -49,6 +49,25 @@ def test_page_text_keeps_the_article_only(spark):
     assert found == {1: ("Title & more\n\nShort.\n\nSecond bold text", 38), 2: ("", 0), 3: ("", 0), 4: ("unclosed <b", 11)}
 
 
+def test_page_text_without_a_marked_article_is_whole():
+    # Made-up pages: a short title and byline come before the text, and links lie between its paragraphs.
+    long = ("word " * 30).strip()
+    parts = ["A title", "By Jane", "4 March", long, "More on this", "See also", long]
+    page = ("<ul><li><a>Home</a></li><li><a>News</a></li><li><a>Mail</a></li></ul><h1>{}</h1><p>{}</p><p>{}</p><p>{}</p>"
+            "<h2><a href=x>{}</a></h2><p><a href=y>{}</a></p><p>{}</p><p><a>next page</a></p>").format(*parts)
+    assert main_text.main_text("<div class=menu>m</div>" + page.split("</ul>")[1]) == "\n\n".join(parts)
+    linked = f"<form>f</form><h1><a href=x>Title</a></h1><p><a href=y>Jane</a></p><p>4 March</p><p>x</p><p>y</p><p>{long}</p>"
+    assert main_text.main_text(linked) == f"Title\n\nJane\n\n4 March\n\nx\n\ny\n\n{long}"
+    assert main_text.main_text(page) == "\n\n".join(parts)
+
+
+def test_surges_bound_the_text_of_marked_articles_too():
+    # A made-up page: a teaser is an article of its own, far from the text.
+    long = "word " * 30
+    page = f"<article>Teaser</article><p>a</p><p>b</p><p>c</p><article><h1>Title</h1><p>By</p><p>x</p><p>{long}</p><p>End</p></article>"
+    assert main_text.main_text(page) == f"Title\n\nBy\n\nx\n\n{long.strip()}\n\nEnd"
+
+
 def _brute_counts(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
