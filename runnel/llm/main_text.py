@@ -33,14 +33,15 @@ NEVER = {"head", "nav", "footer", "aside", "form", "button", "select", "template
          "dialog", "audio", "video", "datalist", "map"}
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-# Names of classes, ids and roles that mark boilerplate.
+# Names of classes, ids and roles that mark boilerplate; those of headers do so only outside an article.
 MARKED = re.compile(
-    r"(?:(?:site|page|global|top|main|left|right|user|reader|post|article|cookie|web)[-_]?)?"
+    r"(?:(?:site|page|global|top|main|left|right|user|reader|post|article|cookie|web|header)[-_]?)?"
     r"(?:ads?|adverts?|advertisement|advertising|adsense|banner|sponsor(?:ed)?|promo(?:tion)?s?|sidebar|side-bar|widgets?|"
-    r"menu|nav(?:bar|igation)?|breadcrumbs?|header|footer|masthead|comments?|replies|disqus|respond|cookies?|consent|gdpr|"
+    r"menu|nav(?:bar|igation)?|breadcrumbs?|footer|masthead|comments?|replies|disqus|respond|cookies?|consent|gdpr|"
     r"notices?|alerts?|popup|modal|overlay|share|sharing|social|related|recommended|newsletter|subscribe|subscription|"
     r"signup|login|search|pagination|pager|toolbar|contentinfo|complementary|dialog|skip-link)"
     r"(?:[-_](?:\w|-)*)?", re.I)
+HEADER = re.compile(r"(?:(?:site|page|global|top|main|left|right|user|reader|cookie|web)[-_]?)?header(?:[-_](?:\w|-)*)?", re.I)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 WINDOW = 3
@@ -132,7 +133,8 @@ def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
         return False
     if HIDDEN.search(attributes):
         return True
-    return any(MARKED.fullmatch(word) for found in NAMES.findall(attributes) for word in "".join(found).split())
+    words = [word for found in NAMES.findall(attributes) for word in "".join(found).split()]
+    return any(MARKED.fullmatch(word) or not in_article and HEADER.fullmatch(word) for word in words)
 
 
 def _with_title(lines: list[tuple[str, int, bool, bool]], weights: list[int], start: int, end: int) -> int:

@@ -68,6 +68,13 @@ def test_surges_bound_the_text_of_marked_articles_too():
     assert main_text.main_text(page) == f"Title\n\nBy\n\nx\n\n{long.strip()}\n\nEnd"
 
 
+def test_headers_with_class_names_keep_the_title():
+    # Made-up pages in the layout of common blogs.
+    for name in ("post-header", "article-header", "page-header", "header"):
+        page = f"<div class=header>Site</div><article><header class='{name}'><h1>Title</h1></header><div class=header-menu>m</div><p>Text</p></article>"
+        assert main_text.main_text(page) == "Title\n\nText"
+
+
 def _brute_counts(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
