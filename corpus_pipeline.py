@@ -45,8 +45,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     A document of which the mix takes a part stays if that is at least half of it.
     """
     copies = F.round(F.col("taken") / F.nullif(F.col("size"), F.lit(0))).cast("int")
-    taken = mix_sources(docs).groupBy("doc_id").agg(F.max(copies).alias("copies")).filter("copies > 0")
-    return docs.join(taken, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    taken = mix_sources(docs, with_documents=True).select("document", copies.alias("copies")).filter("copies > 0")
+    return taken.select("document.*", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

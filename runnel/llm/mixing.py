@@ -72,19 +72,23 @@ def block_quotas(targets: DataFrame, blocks_per_least_target: int = 1000) -> Dat
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = 3, seed: int = 17,
-                docs_per_shard: int = 50_000) -> DataFrame:
+                docs_per_shard: int = 50_000, with_documents: bool = False) -> DataFrame:
     """Per document: doc_id, size, source_size, target (of its source) and taken words.
 
     A null text has size 0 and nothing taken. Null sources form one source. Repeated rows are
     documents of their own and share what their common place in the order is given. No document
-    is taken more than ``max_repeats`` times; reruns agree.
+    is taken more than ``max_repeats`` times; reruns agree. ``with_documents`` adds each row's own
+    columns as the struct ``document``, since ids may be null or repeated.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long")
-    # The sizes are needed three times; count the words of the texts once.
-    rows = docs.select("doc_id", "source", size.alias("size")).checkpoint()
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))  # places documents that have no id
+    whole = docs.select("doc_id", "source", size.alias("size"), unnamed.alias("unnamed"), F.struct(*docs.columns).alias("document"))
+    # The sizes are needed three times; count the words of the texts once, or twice rather than store the documents.
+    rows = whole.drop("document").checkpoint()
     n_shards = max(64, -(-rows.count() // docs_per_shard))
-    place = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size"))
-    rows = rows.withColumn("place", place).withColumn("shard", F.pmod(F.shiftright("place", 8), F.lit(n_shards)))
+    place = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size"), F.col("unnamed"))
+    rows, whole = (r.withColumn("place", place).withColumn("shard", F.pmod(F.shiftright("place", 8), F.lit(n_shards)))
+                   for r in (rows, whole))
 
     shards = rows.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")).checkpoint()
     sources = shards.groupBy("source").agg(F.sum("shard_size").alias("source_size"))
@@ -102,12 +106,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats
                       "source_size", "target", "rounds", "rest"))
 
     inside = Window.partitionBy("source", "shard").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    placed = (whole if with_documents else rows).withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     same = F.col("source").eqNullSafe(F.col("from_source")) & (F.col("shard") == F.col("from_shard"))
     start = F.col("shard_start") + F.col("before")
     run = F.least(F.greatest(F.col("rest") - start, F.lit(0)), F.col("size"))
     return placed.join(shards, same).select(
-        "doc_id", "size", "source_size", "target", (F.col("rounds") * F.col("size") + run).cast("long").alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("rounds") * F.col("size") + run).cast("long").alias("taken"),
+        *["document"] * with_documents)
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from runnel.llm import archives, minhash, mixing, url_templates, vector_links
 from runnel.llm.components import connected_components
 
@@ -45,6 +46,16 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_need_no_id(spark):
+    rows = [(None if i % 2 else i, f"t{i} " + "w " * 9, "a" if i < 100 else "b") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    target = {r.source: r.target for r in mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()}
+    found = [tuple(r) for r in corpus_pipeline.mixed_sources(spark, docs, "").collect()]
+    assert set(found) <= set(rows) and any(i is None for i, _, _ in found)
+    for source, words in target.items():
+        assert abs(10 * sum(s == source for _, _, s in found) - words) <= 10
+
+
 def test_archives_survive_the_conversion(spark, scratch_dir):
     # Made-up archives of both versions; a payload holds what looks like record borders.
     long = b"\r\n\r\nWARC/1.0\r\n" * 100
