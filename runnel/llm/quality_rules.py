@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm.common import bind, sampled, words_of
+from runnel.llm.common import bind, words_of
 from runnel.sources.tables import read_table
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -73,20 +73,25 @@ def ngram_buckets(hashes: Column) -> Column:
     return F.concat(F.transform(hashes, bucket), F.transform(_pairs(hashes), bucket))
 
 
-def bucket_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0, max_trusted: int = 20_000) -> DataFrame:
+def bucket_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0, ids_at_once: int = 1_000_000) -> DataFrame:
     """One row with ``ratios``: by bucket, the log ratio of its share among the trusted documents
     (those whose doc_id is in ``trusted``) to its share in all of ``docs``.
 
-    The corpus counts cover every text; only ``BUCKETS`` sums per task are shuffled. The trusted
-    ones come from about ``max_trusted`` documents, chosen by hash, so their ids can be broadcast.
+    Both counts cover every text; only ``BUCKETS`` sums per task are shuffled. The trusted ids are
+    broadcast, about ``ids_at_once`` of them in each pass over the documents.
     """
     trusted = trusted.filter("doc_id is not null").select("doc_id").distinct()
-    chosen = sampled(trusted, F.col("doc_id"), min(1.0, max_trusted / max(1, trusted.count())))
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("is_trusted", F.lit(1))), "doc_id", "left")
-    grams = marked.select("is_trusted", F.explode(bind(word_hashes(words_of(F.col("text"))), ngram_buckets)).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target"))
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    counts = every.join(counts, "bucket", "left").na.fill(0)
+    passes = max(1, -(-trusted.count() // ids_at_once))
+    counts = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"), F.lit(0).alias("raw"), F.lit(0).alias("target"))
+    for n in range(passes):
+        chosen = trusted.filter(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == n).withColumn("is_trusted", F.lit(1))
+        # The first pass counts the whole corpus too.
+        marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "inner" if n else "left")
+        grams = marked.select("is_trusted", F.explode(bind(word_hashes(words_of(F.col("text"))), ngram_buckets)).alias("bucket"))
+        found = grams.groupBy("bucket").agg(F.lit(0).alias("raw") if n else F.count("*").alias("raw"), F.count("is_trusted").alias("target"))
+        # One pass ends before the next begins, so that only its ids are held.
+        counts = counts.unionByName(found.checkpoint() if passes > 1 else found)
+    counts = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
     table = counts.agg(F.sort_array(F.collect_list(F.struct("bucket", "target", "raw"))).alias("b"),
                        F.sum("target").alias("targets"), F.sum("raw").alias("raws"))
     share = lambda n, total: (n + F.lit(smoothing)) / (total + F.lit(smoothing * BUCKETS))

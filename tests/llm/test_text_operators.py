@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import os
 import random
 import re
@@ -97,6 +98,18 @@ def test_rule_counts_equal_brute_force(spark):
     assert quality_rules.judge_documents(docs.limit(0), trusted).count() == 0
 
 
+def test_every_trusted_document_is_counted(spark):
+    # One word each, so that a bucket's counts are known.
+    docs = spark.range(30_000).selectExpr("id as doc_id", "if(id % 7 = 0, 'a', 'b') as text")
+    trusted = docs.filter("doc_id % 3 = 0 or text = 'b'").select("doc_id")
+    n, good, good_a = 30_000, trusted.count(), docs.filter("doc_id % 21 = 0").count()
+    share = lambda count, total: (count + 1) / (total + quality_rules.BUCKETS)
+    want = math.log(share(good_a, good)) - math.log(share(docs.filter("text = 'a'").count(), n))
+    place = docs.limit(1).select(F.pmod(F.xxhash64(F.lit("a")), F.lit(quality_rules.BUCKETS))).first()[0]
+    for options in ({}, {"ids_at_once": 9_000}):
+        assert abs(quality_rules.bucket_ratios(docs, trusted, **options).first().ratios[place] - want) < 1e-9
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     dice = random.Random(3)
     vocabulary = {"en": "the and with house water think this".split(), "de": "der und mit haus wasser denken dieses".split()}
