@@ -175,7 +175,7 @@ class Tokenizer:
         return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode("utf-8")).hexdigest()
 
 
-def _shared_tokenizer(spark: SparkSession, vocabulary_path: str):
+def shared_tokenizer(spark: SparkSession, vocabulary_path: str):
     """The file is read once, here; workers get its contents."""
     ship_package(spark)
     with open(vocabulary_path, encoding="utf-8") as file:
@@ -184,7 +184,7 @@ def _shared_tokenizer(spark: SparkSession, vocabulary_path: str):
 
 def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Add ``ids`` (array of int) to every row; a null or blank text has none."""
-    shared = _shared_tokenizer(docs.sparkSession, vocabulary_path)
+    shared = shared_tokenizer(docs.sparkSession, vocabulary_path)
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
@@ -195,7 +195,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
 def decode_ids(tokens: DataFrame, vocabulary_path: str) -> DataFrame:
     """Replace ``text`` with the readable text of ``ids``; null ids give an empty text."""
-    shared = _shared_tokenizer(tokens.sparkSession, vocabulary_path)
+    shared = shared_tokenizer(tokens.sparkSession, vocabulary_path)
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
@@ -210,7 +210,7 @@ def token_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     A null text is encoded as an empty one. Special tokens spelled in a text are recognised.
     Repeated rows get equal digests.
     """
-    shared = _shared_tokenizer(docs.sparkSession, vocabulary_path)
+    shared = shared_tokenizer(docs.sparkSession, vocabulary_path)
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(texts: pd.Series) -> pd.DataFrame:
