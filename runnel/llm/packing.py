@@ -13,18 +13,47 @@ only that many. This bounds what any task holds, at every size of the corpus.
 from __future__ import annotations
 
 import math
+import os
+from array import array
 
 import numpy as np
 import pandas as pd
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm.bpe import default_vocabulary, shared_tokenizer
+from runnel.llm.bpe import default_vocabulary
 from runnel.llm.common import ship_package
 from runnel.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+KNOWN_CHARACTERS = 4_000_000
+
+
+class WordEncoder:
+    """Encodes texts with a vocabulary that drops white space, each stretch between spaces only once."""
+
+    def __init__(self, vocabulary_path: str):
+        with open(vocabulary_path, encoding="utf-8") as file:
+            self.library = tokenizers.Tokenizer.from_str(file.read())
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.known: dict[str, bytes] = {}
+        self.characters = 0
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as little-endian unsigned 32-bit integers."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        parts = text.replace("\n", " ").split(" ")
+        if self.characters > KNOWN_CHARACTERS:
+            self.known, self.characters = {}, 0
+        new = list(set(parts).difference(self.known))
+        if new:
+            found = self.library.encode_batch_fast(new, add_special_tokens=False)
+            self.known.update(zip(new, [array("I", e.ids).tobytes() for e in found]))
+            self.characters += sum(map(len, new))
+        return b"".join(map(self.known.__getitem__, parts))
 
 
 def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -33,13 +62,14 @@ def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUENC
     Returns doc_id, piece (from 0), start (ids of the document before the piece), length and ids, as
     little-endian unsigned 32-bit integers. A null text is an empty one: its only piece is the end sign.
     """
-    shared = shared_tokenizer(docs.sparkSession, vocabulary_path)
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(vocabulary_path))
     width = 4 * capacity
 
     @F.pandas_udf("array<binary>")
     def cut(texts: pd.Series) -> pd.Series:
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        encoded = (shared.value.encode_array(text).tobytes() + end for text in texts)
+        encoded = (shared.value.encode(text) + end for text in texts)
         return pd.Series([[ids[at:at + width] for at in range(0, len(ids), width)] for ids in encoded])
 
     pieces = docs.select("doc_id", F.posexplode(cut(F.coalesce("text", F.lit("")))).alias("piece", "ids"))

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import tokenizers
 from pyspark.sql import functions as F
 
 from runnel.llm import hard_negatives, packing, ranked_search
@@ -57,6 +58,16 @@ def test_best_fit_takes_the_fullest_bin_with_room():
     assert first.tolist() == [0, 1, 2, 2, 1, 1, 0] and offset.tolist() == [0, 0, 0, 60, 60, 90, 90]
 
 
+def test_ids_equal_those_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_CHARACTERS", 40)
+    library = tokenizers.Tokenizer.from_file(vocabulary())
+    encoder = packing.WordEncoder(vocabulary())
+    texts = ["", " ", "It's a\u0301 test,\n\nof  words", "a\x1cb \x85 c\u3000d\te \u0301f", "x<|endoftext|>y <|endoftext |> don't",
+             "ΣΑΣ ΌΣΟΣ, İstanbul's 1234", "long" * 5000, "e\n\u0301 \ud55c\u1100\u1161 ?!..."]
+    for text in texts + texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_only_long_documents_are_cut(spark):
     texts = ["one two three", "", None, "word " * 500, "one two three", "é" * 40]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
