@@ -12,9 +12,10 @@ only that many. This bounds what any task holds, at every size of the corpus.
 
 from __future__ import annotations
 
+import json
 import math
 import os
-from array import array
+import re
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,9 @@ from runnel.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-KNOWN_CHARACTERS = 4_000_000
+KNOWN_CHARACTERS = 8_000_000
+# A comma or full stop between a letter or digit and a space is encoded on its own in any case.
+CLOSING = re.compile(r"(?<=[^\W_])([.,])(?= )")
 
 
 class WordEncoder:
@@ -36,25 +39,42 @@ class WordEncoder:
 
     def __init__(self, vocabulary_path: str):
         with open(vocabulary_path, encoding="utf-8") as file:
-            self.library = tokenizers.Tokenizer.from_str(file.read())
+            vocabulary = file.read()
+        self.library = tokenizers.Tokenizer.from_str(vocabulary)
         self.library.no_truncation()
         self.library.no_padding()
+        model = json.loads(vocabulary)["model"]
+        self.ends_word = np.zeros(self.library.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
         self.known: dict[str, bytes] = {}
         self.characters = 0
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        parts = text.replace("\n", " ").split(" ")
+        parts = CLOSING.sub(r" \1", text.replace("\n", " ")).split(" ")
         if self.characters > KNOWN_CHARACTERS:
             self.known, self.characters = {}, 0
-        new = list(set(parts).difference(self.known))
+        new = set(parts).difference(self.known)
         if new:
-            found = self.library.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, [array("I", e.ids).tobytes() for e in found]))
             self.characters += sum(map(len, new))
+            words = [part for part in new if part.isalpha()]
+            self.known.update(zip(words, self._encode_words(words)))
+            others = list(new.difference(words))
+            self.known.update(zip(others, self._encode_each(others)))
         return b"".join(map(self.known.__getitem__, parts))
 
+    def _encode_each(self, parts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from one text, which takes a third of the time of many short ones."""
+        data, = self._encode_each([" ".join(words)])
+        ends = 4 * np.flatnonzero(self.ends_word[np.frombuffer(data, "<u4")]) + 4
+        if len(ends) != len(words):  # a letter that counts as a letter and a mark ends a word early
+            return self._encode_each(words)
+        return [data[start:end] for start, end in zip([0, *ends.tolist()], ends.tolist())]
+
 
 def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """The token ids of every document and the end sign, in pieces of at most ``capacity``.

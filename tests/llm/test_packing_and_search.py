@@ -63,7 +63,7 @@ def test_ids_equal_those_of_whole_texts(monkeypatch):
     library = tokenizers.Tokenizer.from_file(vocabulary())
     encoder = packing.WordEncoder(vocabulary())
     texts = ["", " ", "It's a\u0301 test,\n\nof  words", "a\x1cb \x85 c\u3000d\te \u0301f", "x<|endoftext|>y <|endoftext |> don't",
-             "ΣΑΣ ΌΣΟΣ, İstanbul's 1234", "long" * 5000, "e\n\u0301 \ud55c\u1100\u1161 ?!..."]
+             "ΣΑΣ ΌΣΟΣ, İstanbul's 1234", "long" * 5000, "a, b. c., d_, (e), \u0958 \u0958a x", "e\n\u0301 \ud55c\u1100\u1161 ?!..."]
     for text in texts + texts:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
