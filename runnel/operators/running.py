@@ -99,3 +99,19 @@ def next_in_order(df: DataFrame, keys: list[str], order_cols: list[str], value_c
     return (joined.withColumn(out_col, F.when(F.col("_has_next"), F.col("_lead"))
                               .otherwise(F.col("_next_slice_first")))
                   .drop("_slice", "_lead", "_has_next", "_next_slice_first"))
+
+
+def number_rows(df: DataFrame, keys: list[str], order_cols: list[str], out_col: str) -> DataFrame:
+    """Add ``out_col``: numbers from 0 without gaps for the rows of each key.
+
+    Rows stay in the partitions of ``df`` and are numbered in ``order_cols`` order within each of them, so a
+    key may span many tasks and only one count per (partition, key) is shuffled. Range-partition ``df`` on
+    (keys, order) first where the numbers must follow the order throughout.
+    """
+    rows = df.sortWithinPartitions(*keys, *order_cols).checkpoint()
+    rows = rows.withColumn("_slice", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id())
+    counts = rows.groupBy("_slice", *keys).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*keys, "_slice", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return (_carry_join(rows, starts, keys).withColumn(out_col, F.col("_place") + F.col("_shift"))
+            .drop("_slice", "_place", "_shift"))

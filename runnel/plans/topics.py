@@ -443,14 +443,14 @@ def products(spark: SparkSession, base: str) -> DataFrame:
     return json_topic(spark, base, "product_events", PRODUCT_FIELDS)
 
 
-def _order_side(o: DataFrame) -> DataFrame:
+def order_side(o: DataFrame) -> DataFrame:
     return o.where(F.col("order_id").isNotNull()).select(
         F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"), "order_id",
         F.col("product_id").alias("_opid"), F.col("create_time").alias("order_create_time"),
         F.col("timestamp").alias("order_proctime"))
 
 
-def _product_side(p: DataFrame) -> DataFrame:
+def product_side(p: DataFrame) -> DataFrame:
     return p.where(F.col("product_id").isNotNull()).select(
         F.col("partition").alias("product_partition"), F.col("offset").alias("product_offset"), "product_id",
         "price", F.col("create_time").alias("product_create_time"), F.col("timestamp").alias("product_proctime"))
@@ -462,7 +462,7 @@ DETAIL_COLUMNS = ["order_partition", "order_offset", "product_partition", "produ
 
 def order_product_detail(spark: SparkSession, base: str) -> DataFrame:
     """Orders joined to every product message of their product id, with no time bound."""
-    o, p = _order_side(orders(spark, base)), _product_side(products(spark, base))
+    o, p = order_side(orders(spark, base)), product_side(products(spark, base))
     j = o.join(p, o["_opid"] == p["product_id"], "inner")
     return j.select("order_partition", "order_offset", "product_partition", "product_offset", "order_id",
                     F.col("product_id").alias("producer_id"), "price", "order_create_time", "product_create_time")
@@ -481,7 +481,7 @@ FROM ord JOIN prd ON ord.product_id = prd.product_id WHERE ord.order_id IS NOT N
 
 def order_product_within_30s(spark: SparkSession, base: str, bound_seconds: float = 30) -> DataFrame:
     """Orders joined to product messages of their product that arrived within the bound."""
-    o, p = _order_side(orders(spark, base)), _product_side(products(spark, base))
+    o, p = order_side(orders(spark, base)), product_side(products(spark, base))
     j = interval_join(o, p, "_opid", "product_id", "order_proctime", "product_proctime", bound_seconds)
     return j.select("order_partition", "order_offset", "product_partition", "product_offset", "order_id",
                     "product_id", "price", "order_create_time", "product_create_time", "order_proctime",

@@ -42,19 +42,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(place).isDirectory()
 
 
-def _snapshots(spark: SparkSession, path: str) -> dict[int, bool]:
-    """The numbers of the snapshots at ``path``, and whether each was written to its end."""
+def _snapshots(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the snapshots at ``path``, the newest first."""
     system, place = _file_system(spark, path)
     if not system.exists(place):
-        return {}
-    folders = [f.getPath() for f in system.listStatus(place) if f.getPath().getName().startswith(SNAPSHOT)]
-    return {int(f.getName().removeprefix(SNAPSHOT)): path_exists(spark, f"{f}/_SUCCESS") for f in folders}
+        return []
+    names = [f.getPath().getName() for f in system.listStatus(place)]
+    return sorted((int(name.removeprefix(SNAPSHOT)) for name in names if name.startswith(SNAPSHOT)), reverse=True)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest complete snapshot of the table at ``path``; None if there is none."""
-    complete = [number for number, done in _snapshots(spark, path).items() if done]
-    return spark.read.parquet(f"{path}/{SNAPSHOT}{max(complete)}") if complete else None
+    for number in _snapshots(spark, path):
+        if path_exists(spark, f"{path}/{SNAPSHOT}{number}/_SUCCESS"):
+            return spark.read.parquet(f"{path}/{SNAPSHOT}{number}")
+    return None
 
 
 def write_snapshot(spark: SparkSession, rows: DataFrame, path: str) -> None:
