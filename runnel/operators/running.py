@@ -101,6 +101,19 @@ def next_in_order(df: DataFrame, keys: list[str], order_cols: list[str], value_c
                   .drop("_slice", "_lead", "_has_next", "_next_slice_first"))
 
 
+def previous_in_order(df: DataFrame, keys: list[str], order_cols: list[str], value_col: str, out_col: str,
+                      slices: int | None = None) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the row of the same key just before in ``order_cols`` order (null for the
+    first), like ``lag`` over the key. The value may be a whole row image."""
+    rows = _slices(df, keys + order_cols, slices)
+    w = Window.partitionBy("_slice", *keys).orderBy(*order_cols)
+    local = rows.withColumn("_lag", F.lag(F.struct(value_col)).over(w))
+    last = rows.groupBy("_slice", *keys).agg(F.max_by(F.struct(value_col), F.struct(*order_cols)).alias("_last"))
+    starts = last.select(*keys, "_slice", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_carried"))
+    joined = _carry_join(local, starts, keys)
+    return joined.withColumn(out_col, F.coalesce("_lag", "_carried")[value_col]).drop("_slice", "_lag", "_carried")
+
+
 def number_rows(df: DataFrame, keys: list[str], order_cols: list[str], out_col: str) -> DataFrame:
     """Add ``out_col``: numbers from 0 without gaps for the rows of each key.
 

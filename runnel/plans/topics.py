@@ -41,7 +41,7 @@ def _duck_field(name: str, dtype: str, j: str = "j") -> str:
     raise ValueError(dtype)
 
 
-def _duck_topic(cte: str, topic_name: str, fields: list[tuple[str, str]]) -> str:
+def duck_topic(cte: str, topic_name: str, fields: list[tuple[str, str]]) -> str:
     """DuckDB CTE decoding one JSON topic: envelope, object flag and fields."""
     cols = ", ".join(_duck_field(n, t) for n, t in fields)
     return f"""{cte}_raw AS (
@@ -102,7 +102,7 @@ def json_topic_quarantine(spark: SparkSession, base: str, topic_name: str = "pag
     return d.where(~F.col("_is_object")).select("partition", "offset", F.col("value").alias("raw"))
 
 
-JSON_TOPIC_DECODE_SQL = "WITH " + _duck_topic("ps", "page_status", PAGE_STATUS_FIELDS) + """
+JSON_TOPIC_DECODE_SQL = "WITH " + duck_topic("ps", "page_status", PAGE_STATUS_FIELDS) + """
 SELECT "partition", "offset", "timestamp", user_id, page_id, status FROM ps WHERE is_object
 """
 
@@ -186,7 +186,7 @@ def page_success_forward(spark: SparkSession, base: str) -> DataFrame:
     return ps.where(F.col("status") == "success").select("partition", "offset", "user_id", "page_id", "status")
 
 
-PAGE_SUCCESS_FORWARD_SQL = "WITH " + _duck_topic("ps", "page_status", PAGE_STATUS_FIELDS) + """
+PAGE_SUCCESS_FORWARD_SQL = "WITH " + duck_topic("ps", "page_status", PAGE_STATUS_FIELDS) + """
 SELECT "partition", "offset", user_id, page_id, status FROM ps WHERE status = 'success'
 """
 
@@ -198,7 +198,7 @@ def namespaced_page_status_table(spark: SparkSession, base: str) -> DataFrame:
     return ps.select("partition", "offset", "user_id", "page_id", "status")
 
 
-NAMESPACED_PAGE_STATUS_TABLE_SQL = "WITH " + _duck_topic("ps", "page_status", PAGE_STATUS_FIELDS) + """
+NAMESPACED_PAGE_STATUS_TABLE_SQL = "WITH " + duck_topic("ps", "page_status", PAGE_STATUS_FIELDS) + """
 SELECT "partition", "offset", user_id, page_id, status FROM ps
 """
 
@@ -331,7 +331,7 @@ def user_5s_order_stats(spark: SparkSession, base: str, window_seconds: int = 5)
                      "totalCount", "maxMoney", "minMoney"))
 
 
-TIMED_ORDERS_CTE = _duck_topic("tord", "timed_orders", TIMED_ORDER_FIELDS)
+TIMED_ORDERS_CTE = duck_topic("tord", "timed_orders", TIMED_ORDER_FIELDS)
 
 USER_5S_ORDER_STATS_SQL = "WITH " + TIMED_ORDERS_CTE + """
 SELECT userId, make_timestamp((createTime - ((createTime % 5000) + 5000) % 5000) * 1000) AS window_start,
@@ -388,8 +388,8 @@ def click_watch_join(spark: SparkSession, base: str) -> DataFrame:
     return join_clicks_watches(clicks(spark, base), watches(spark, base))
 
 
-CLICKS_WATCHES_CTE = (_duck_topic("clk", "click_events", CLICK_FIELDS) + ",\n"
-                      + _duck_topic("wat", "watch_events", WATCH_FIELDS))
+CLICKS_WATCHES_CTE = (duck_topic("clk", "click_events", CLICK_FIELDS) + ",\n"
+                      + duck_topic("wat", "watch_events", WATCH_FIELDS))
 
 CLICK_WATCH_JOIN_SQL = "WITH " + CLICKS_WATCHES_CTE + """
 SELECT clk."partition" AS click_partition, clk."offset" AS click_offset, wat."partition" AS watch_partition,
@@ -427,7 +427,7 @@ def click_events_with_event_time(spark: SparkSession, base: str) -> DataFrame:
                     epoch_millis_to_second(F.col("click_timestamp")).alias("ets"))
 
 
-CLICK_EVENTS_WITH_EVENT_TIME_SQL = "WITH " + _duck_topic("clk", "click_events", CLICK_FIELDS) + """
+CLICK_EVENTS_WITH_EVENT_TIME_SQL = "WITH " + duck_topic("clk", "click_events", CLICK_FIELDS) + """
 SELECT "partition", "offset", id, name, click_timestamp,
        make_timestamp(CAST(floor(click_timestamp / 1000) AS BIGINT) * 1000000) AS ets FROM clk
 """
@@ -468,8 +468,8 @@ def order_product_detail(spark: SparkSession, base: str) -> DataFrame:
                     F.col("product_id").alias("producer_id"), "price", "order_create_time", "product_create_time")
 
 
-ORDERS_PRODUCTS_CTE = (_duck_topic("ord", "order_events", ORDER_FIELDS) + ",\n"
-                       + _duck_topic("prd", "product_events", PRODUCT_FIELDS))
+ORDERS_PRODUCTS_CTE = (duck_topic("ord", "order_events", ORDER_FIELDS) + ",\n"
+                       + duck_topic("prd", "product_events", PRODUCT_FIELDS))
 
 ORDER_PRODUCT_DETAIL_SQL = "WITH " + ORDERS_PRODUCTS_CTE + """
 SELECT ord."partition" AS order_partition, ord."offset" AS order_offset, prd."partition" AS product_partition,
@@ -507,7 +507,7 @@ def product_latest_price(spark: SparkSession, base: str) -> DataFrame:
              .select("product_id", "m.price", "m.create_time", "m.partition", "m.offset", "messages"))
 
 
-PRODUCT_LATEST_PRICE_SQL = "WITH " + _duck_topic("prd", "product_events", PRODUCT_FIELDS) + """,
+PRODUCT_LATEST_PRICE_SQL = "WITH " + duck_topic("prd", "product_events", PRODUCT_FIELDS) + """,
 c AS (SELECT product_id, COUNT(*) AS messages FROM prd WHERE product_id IS NOT NULL GROUP BY product_id),
 l AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY "timestamp" DESC, "partition" DESC,
                                    "offset" DESC) AS rn

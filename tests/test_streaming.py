@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helpers import MESSAGE_DDL, TRANSFER_DDL, message, transfer, ts
 from runnel.plans import changes, topics, transfers, type_versions
 from runnel.sources.catalog import list_namespace, save_in_database
-from runnel.streaming.jobs import (land_transfers, maintain_upsert_table, upsert_table_view, windowed_word_counts,
+from runnel.streaming.jobs import (land_transfers, maintain_upsert_table, open_windows, upsert_table_view, windowed_word_counts,
                                    word_stream, write_stream)
 from runnel.streaming.sources import stream_folder
 from runnel.streaming.stateful import exactly_twice_stream, running_total_stream
@@ -105,6 +105,16 @@ def test_windowed_count_stream_drops_rows_behind_the_watermark(spark, scratch_di
     assert (ts(200), "z") not in got
 
 
+def test_live_word_count_lies_between_its_bounds(spark, sf_small):
+    from runnel.streaming.jobs import stream_windowed_word_count
+    counts = lambda df: {(r.window_start, r.word): r.cnt for r in df.collect()}
+    live = stream_windowed_word_count(spark, sf_small)
+    assert live.count() == live.select("window_start", "word").distinct().count()
+    live, least, most = counts(live), counts(topics.window_word_count_on_time(spark, sf_small)), counts(topics.word_count_10s(spark, sf_small))
+    assert set(least) <= set(live) <= set(most) and len(live) > 10
+    assert all(least.get(key, 0) <= count <= most[key] for key, count in live.items())
+
+
 def test_ledger_merge_is_idempotent(spark, sf_small, scratch_dir):
     path = f"{scratch_dir}/ledger"
     first = type_versions.merge_ledger(spark, sf_small, path)
@@ -208,3 +218,5 @@ def test_windowed_count_appends_each_window_once_across_restarts(spark, scratch_
     counts = {(r.window_start, r.word): r.cnt for r in got.collect()}
     assert counts[(ts(100), "a")] == 1 and counts[(ts(100), "b")] == 1
     assert counts[(ts(130), "a")] == 1 and counts[(ts(140), "c")] == 1
+    still_open = [(r.window_start, r.window_end, r.word, r.cnt) for r in open_windows(spark, cp).collect()]
+    assert still_open == [(ts(170), ts(180), "a", 1)]
