@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from pyspark import cloudpickle
 
-# Leading or trailing white space of any kind (Java regex, Unicode separators too).
-EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# Leading or trailing white space of any kind: ASCII space and separators, next line and Unicode separators.
+EDGE_SPACE = r"^[\s\x1C-\x1F\x85\p{Z}]+|[\s\x1C-\x1F\x85\p{Z}]+\z"
 NON_ASCII = r"[^\x00-\x7F]"
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Timestamps count microseconds in 64 bits.
 MAX_MILLIS = (2 ** 63 - 1) // 1000 - 1000
+# Some minutes short of the last timestamp, so that the window around it has an end.
+MAX_SECONDS = (2 ** 63 - 1) // 1_000_000 - 800
 
 
 def epoch_millis_to_second(col: Column) -> Column:

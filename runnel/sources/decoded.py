@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.codecs import (WHOLE_NUMBER, csv_field, is_json_object, json_field, parse_json_value)
+from runnel.functions.time import MAX_SECONDS
 from runnel.sources.topics import read_topic
 
 # Declared payload schemas of the JSON topics.
@@ -29,8 +30,10 @@ def decode_json(msgs: DataFrame, fields: list[tuple[str, str]], keep: list[str]
     """Decode JSON values into the declared ``fields``; adds ``_is_object``.
 
     The value is parsed once per message; each field is then read with its type
-    check. A value that is not a JSON object gives nulls in every field.
+    check. A value that is not a JSON object gives nulls in every field. Where an object
+    repeats a key, the last value counts.
     """
+    msgs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = keep if keep is not None else ENVELOPE
     parsed = msgs.select(*keep, "value", parse_json_value(F.col("value")).alias("_j"))
     obj = is_json_object(F.col("value"), F.col("_j"))
@@ -85,7 +88,7 @@ def words_from_messages(msgs: DataFrame) -> DataFrame:
     parts = F.split(F.col("value"), ",", 3)
     word = F.when(F.size(parts) >= 2, F.get(parts, 1))
     secs = F.when(F.get(parts, 0).rlike(WHOLE_NUMBER), F.get(parts, 0).try_cast("bigint"))
-    secs = F.when(F.abs(secs) <= F.lit(9_000_000_000_000), secs)
+    secs = F.when(F.abs(secs) <= F.lit(MAX_SECONDS), secs)
     return msgs.select("partition", "offset", "timestamp", word.alias("word"),
                        F.timestamp_seconds(secs).alias("event_time"))
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from helpers import CHANGE_DDL, change, MESSAGE_DDL, TRANSFER_DDL, message, transfer, ts
 from runnel.functions.codecs import is_json_object, parse_json_value
+from runnel.functions.text import strip_space
 from runnel.functions.time import epoch_millis, epoch_millis_to_second
 from runnel.operators.joins import interval_join
 from runnel.plans.changes import merge_history
 from runnel.plans.topics import incremental_topic_scan
+from runnel.sources.decoded import decode_json, words_from_messages
 from runnel.sources.sinks import round_robin
 from runnel.streaming.jobs import land_transfers
 from runnel.streaming.sources import stream_table
@@ -40,6 +42,24 @@ def test_json_objects_after_any_white_space(spark):
     assert [r[0] for r in found] == [True, False, False, False]
 
 
+def test_repeated_json_keys_are_an_object(spark):
+    rows = spark.createDataFrame([('{"a": 1, "a": 2}',), ("{1}",)], "value string")
+    found = decode_json(rows, [("a", "int")], []).collect()
+    assert [(r._is_object, r.a) for r in found] == [(True, 2), (False, None)]
+
+
+def test_edge_space_of_any_kind_is_removed(spark):
+    rows = spark.createDataFrame([("\x1c\x85 a\u3000b \u2028\x1f\n",)], "t string")
+    assert rows.select(strip_space(F.col("t"))).first()[0] == "a\u3000b"
+
+
+def test_far_times_count_in_their_window(spark):
+    rows = spark.createDataFrame([(0, i, ts(i), f"{t},w") for i, t in enumerate([9_200_000_000_000, 10 ** 15, -9_200_000_000_000])],
+                                 "partition int, offset long, timestamp timestamp, value string")
+    timed = words_from_messages(rows).where("event_time is not null")
+    assert timed.groupBy(F.window("event_time", "10 seconds"), "word").count().count() == timed.count() == 2
+
+
 def test_interval_join_with_bound_zero(spark):
     left = spark.createDataFrame([(1, ts(5))], "a int, t timestamp")
     right = spark.createDataFrame([(1, ts(5)), (1, ts(5.000001))], "b int, u timestamp")
