@@ -39,17 +39,18 @@ def parse_arc(content: bytes) -> Iterator[tuple]:
     A url may hold spaces: the other fields are counted from the end of the line. Parsing stops at
     a header line that declares no length.
     """
-    at = 0
+    at, is_first = 0, True
     fields = ARC_FIELDS[1]
     while at < len(content):
         if content[at] in b"\r\n":
             at += 1
             continue
         end = content.find(b"\n", at)
-        line = content[at:end if end >= 0 else len(content)].decode("utf-8", "replace").strip()
+        line = content[at:end if end >= 0 else len(content)].decode("utf-8", "replace").rstrip("\r\n")
         start = at
         at = end + 1 if end >= 0 else len(content)
-        if line.startswith("filedesc://"):
+        is_version_block, is_first = is_first and line.startswith("filedesc://"), False
+        if is_version_block:
             size = line.rsplit(" ", 1)[-1]
             if not size.isdigit():
                 return
