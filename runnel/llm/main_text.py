@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from runnel.llm.common import ship_package
 from runnel.sources.tables import read_table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?][^>]*>|[^<]+|<""", re.S)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+)>|<[/!?][^>]*>|[^<]+|<""", re.S)
 # Elements whose contents are text of their own kind, up to the end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noembed", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -33,18 +33,23 @@ NEVER = {"head", "nav", "footer", "aside", "form", "button", "select", "template
          "dialog", "audio", "video", "datalist", "map"}
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-# Names of classes, ids and roles that mark boilerplate; those of headers do so only outside an article.
+# Names of classes, ids and roles that mark boilerplate, as a whole: a part called "related-work" or "share-price" is text.
+# Those of headers do so only outside an article.
 MARKED = re.compile(
-    r"(?:(?:site|page|global|top|main|left|right|user|reader|post|article|cookie|web|header)[-_]?)?"
+    r"(?:(?:site|page|global|top|main|left|right|user|reader|post|article|cookie|web|header|footer)[-_]?)?"
     r"(?:ads?|adverts?|advertisement|advertising|adsense|banner|sponsor(?:ed)?|promo(?:tion)?s?|sidebar|side-bar|widgets?|"
     r"menu|nav(?:bar|igation)?|breadcrumbs?|footer|masthead|comments?|replies|disqus|respond|cookies?|consent|gdpr|"
     r"notices?|alerts?|popup|modal|overlay|share|sharing|social|related|recommended|newsletter|subscribe|subscription|"
     r"signup|login|search|pagination|pager|toolbar|contentinfo|complementary|dialog|skip-link)"
-    r"(?:[-_](?:\w|-)*)?", re.I)
+    r"(?:[-_]*(?:areas?|articles?|bar|block|body|bottom|box|btn|buttons?|consent|container|content|form|icons?|inner|items?|left|"
+    r"links?|list|main|media|menu|message|nav|notice|outer|overlay|panel|posts?|primary|right|secondary|section|slot|stories|text|"
+    r"thread|top|unit|widget|wrap(?:per)?|\d+))*[-_]*", re.I)
 HEADER = re.compile(r"(?:(?:site|page|global|top|main|left|right|user|reader|cookie|web)[-_]?)?header(?:[-_](?:\w|-)*)?", re.I)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
+COPYRIGHT = re.compile(r"(?:©|\(c\)|copyright\b|all rights reserved)", re.I)
 WINDOW = 3
+LONG_LINE = 40  # characters; a menu entry has fewer
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
@@ -141,13 +146,19 @@ def _with_title(lines: list[tuple[str, int, bool, bool]], weights: list[int], st
     """Where the text that surges at ``start`` begins, not before ``end``.
 
     Lines with weight right before it belong to it, and so do headings less than a window away, links
-    or not. A gap ends the search.
+    or not. A gap ends the search. Outside an article, short lines before the first heading are a menu.
     """
-    at = start
+    surge = at = start
     while at > end and start - at < WINDOW and lines[at - 1][0]:
         at -= 1
         if weights[at] and at == start - 1 or lines[at][3]:
             start = at
+    if not lines[surge][2]:
+        for at in range(start, min(surge + WINDOW, len(lines))):
+            if lines[at][3]:
+                return at
+            if weights[at] >= LONG_LINE:
+                break
     return start
 
 
@@ -162,6 +173,9 @@ def main_text(page: str, surge: int = 60) -> str:
         lines = [line if line[2] else ("", 0, False, False) for line in lines]
         weights = [len(text) for text, *_ in lines]
     else:
+        # A copyright line belongs to the page. It leaves a gap as long as a window, so that the text dives there.
+        gap = [("", 0, False, False)] * WINDOW
+        lines = [part for line in lines for part in (gap if len(line[0]) < 2 * LONG_LINE and COPYRIGHT.match(line[0]) else [line])]
         weights = [plain for _, plain, *_ in lines]
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
     least = surge if max(sums, default=0) >= surge else 1

@@ -76,6 +76,23 @@ def test_headers_with_class_names_keep_the_title():
         assert main_text.main_text(page) == "Title\n\nText"
 
 
+def test_odd_markup_and_names_lose_no_text():
+    # Made-up pages.
+    article = "<article><h1>T</h1>{}</article>".format
+    assert main_text.main_text(article("<p data=it's>One</p><p title=\"a>b\" x='c>'>Two's</p><p a='>Three</p>")) == "T\n\nOne\n\nTwo's\n\nThree"
+    for name in ("related-work", "share-price", "search-algorithms"):
+        assert main_text.main_text(article(f"<section class={name}><p>Text</p></section>")) == "T\n\nText"
+    for name in ("commentlist", "comment-list", "ad", "ad-slot-3", "share-buttons", "related-posts", "comments"):
+        assert main_text.main_text(article(f"<p>Text</p><ol class='x {name}'><li>No</li></ol>")) == "T\n\nText"
+
+
+def test_plain_menus_and_footers_are_left_out():
+    # A made-up page without any sign of its parts.
+    long = ("word " * 30).strip()
+    page = f"<div>Home</div><div>News</div><div>Mail</div><h1>Title</h1><p>By Jane</p><p>{long}</p><p>Short</p><p>{long}</p><div class=ad>Buy</div><p>End</p><div>© 2024 Example</div><div>Terms</div>"
+    assert main_text.main_text(page) == f"Title\n\nBy Jane\n\n{long}\n\nShort\n\n{long}\n\nEnd"
+
+
 def _brute_counts(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
