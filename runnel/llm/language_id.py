@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm.common import is_held_out, sampled, ship_package, words_of
+from runnel.llm.common import free_name, is_held_out, sampled, ship_package, words_of
 from runnel.sources.tables import read_table
 
 ORDER = 4
@@ -240,8 +240,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     def identify(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(shared.value(list(texts)), columns=["lang_pred", "score", "lang_fits"])
 
-    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "lang_fits", "found")]
-    return docs.select(*kept, identify(F.coalesce("text", F.lit(""))).alias("found")).select(*kept, "found.*")
+    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "lang_fits")]
+    found = free_name(docs, "found")
+    return docs.select(*kept, identify(F.coalesce("text", F.lit(""))).alias(found)).select(*kept, f"{found}.*")
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm.common import bind, words_of
+from runnel.llm.common import bind, free_name, words_of
 from runnel.sources.tables import read_table
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -110,6 +110,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, min_words: int = 50, ma
     columns of the same names are replaced.
     """
     ratios = bucket_ratios(docs, trusted, smoothing).checkpoint().scalar()
+    held, measured = free_name(docs, "ratios"), free_name(docs, "measured")
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def measure(words: Column) -> Column:
@@ -118,11 +119,11 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, min_words: int = 50, ma
             F.aggregate(words, F.lit(0).cast("long"), lambda n, w: n + F.length(w)).alias("word_chars"),
             repeated_window_words(hashes).cast("long").alias("n_repeat_words"),
             bind(ngram_buckets(hashes), lambda buckets: F.aggregate(
-                buckets, F.lit(0.0), lambda total, b: total + F.get(F.col("ratios"), b))
+                buckets, F.lit(0.0), lambda total, b: total + F.get(F.col(held), b))
                 / F.nullif(F.size(buckets), F.lit(0))).alias("log_ratio")))
 
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "log_ratio", "kept"]
-    kept = [F.col(c) for c in docs.columns if c.lower() not in (*added, "ratios", "measured")]
+    kept = [F.col(c) for c in docs.columns if c.lower() not in added]
 
     def judge(m: Column) -> Column:
         # In one struct with the counts: a filter on the verdict then measures each text once, not once per count.
@@ -131,11 +132,11 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, min_words: int = 50, ma
         return F.struct(*counts, failed.alias("base_failed"),
                         (~failed & (F.coalesce(m["log_ratio"], F.lit(0.0)) >= min_ratio)).alias("kept"))
 
-    return (docs.select(*kept, ratios.alias("ratios"))
-            .select(*kept, bind(bind(words_of(F.col("text")), measure), judge).alias("measured"),
+    return (docs.select(*kept, ratios.alias(held))
+            .select(*kept, bind(bind(words_of(F.col("text")), measure), judge).alias(measured),
                     (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
                     repeated_lines(text).cast("long").alias("n_dup_lines"))
-            .select(*kept, "measured.*", "n_symbols", "n_dup_lines").select(*kept, *added))
+            .select(*kept, f"{measured}.*", "n_symbols", "n_dup_lines").select(*kept, *added))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runnel.llm.common import free_name
 from runnel.sources.tables import read_table
 
 # (verdict, host and path); a rule fits its host and all subdomains.
@@ -127,13 +128,13 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, bloc
     """
     taken = {"host", "path", "rule", "verdict", "template", "blocked_share"}
     kept = [c for c in pages.columns if c.lower() not in taken]
-    host, path = url_host(F.col("url")), url_path(F.col("url"))
+    host, path, shapes = url_host(F.col("url")), url_path(F.col("url")), free_name(pages, "shapes")
     judged = pages.select(*kept, host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    judged = judged.select("*", rule.alias("rule"), verdict.alias("verdict"), segment_shapes(F.col("path")).alias("shapes"))
-    templates = path_templates(judged.select("host", "shapes", "verdict"), **tree_options)
+    judged = judged.select("*", rule.alias("rule"), verdict.alias("verdict"), segment_shapes(F.col("path")).alias(shapes))
+    templates = path_templates(judged.select("host", F.col(shapes).alias("shapes"), "verdict"), **tree_options)
     learned = F.when(F.col("blocked_share") >= block_share, "block").otherwise("allow")
-    return judged.join(templates, ["host", "shapes"], "left").select(
+    return judged.join(templates.withColumnRenamed("shapes", shapes), ["host", shapes], "left").select(
         *kept, "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"),
         F.concat("host", F.lit("/"), F.array_join("template", "/")).alias("template"), "blocked_share")
 

@@ -90,46 +90,53 @@ def block_groups(linked: np.ndarray, visitors: np.ndarray, members: np.ndarray)
         left, right = new_left, new_right
 
 
-def usable(vector: Column, size: int) -> Column:
-    """True for vectors of ``size`` finite numbers, not all zero."""
+def fit_codebooks(points: pd.Series, counts: dict[int, int], vectors_per_code: int) -> dict[int, list[np.ndarray]]:
+    """The codebooks of both halves, for every length of vectors. Those without a sampled point get one cell."""
+    books = {}
+    for size, count in counts.items():
+        own = points[points.str.len() == size]
+        scaled = unit(np.stack(list(own))) if len(own) else np.eye(1, size)
+        n_codes = int(np.clip(np.cbrt(count / vectors_per_code), 2, 1024))
+        books[size] = [fit_codebook(half, n_codes) if half.shape[1] else half[:1] for half in np.split(scaled, [size // 2], axis=1)]
+    return books
+
+
+def usable(vector: Column) -> Column:
+    """True for vectors of finite numbers, not all zero."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    return F.coalesce((F.size(vector) == size) & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, sample: int = 20_000, vectors_per_code: int = 200) -> DataFrame:
     """Per row of ``vectors`` (vec_id, embedding, label): vec_id, n_links, component_id and kept.
 
-    Only rows with equal, non-null labels are compared. Vectors that are null, zero, of an unusual
-    length, or hold null or non-finite numbers have no links and are their own component. Repeated
+    Only rows with equal, non-null labels are compared. Vectors that are null, zero, empty,
+    or hold null or non-finite numbers have no links and are their own component. Vectors of different lengths never link. Repeated
     rows count as vectors of their own. The codebooks are fitted on at most about ``sample``
     vectors; every vector is indexed and searched. The number of codes grows with the cube root of
     the vectors: a search hands its vector to each cell it visits, which costs more than comparing it there.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    sizes = vectors.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"))
-    usual = sizes.filter("size > 0").orderBy(F.desc("n"), "size").first()
-    if usual is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
-    good = vectors.filter(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & usable(F.col("embedding"), usual["size"]))
+    vectors = vectors.select("vec_id", "embedding", "label")
+    is_good = F.col("label").isNotNull() & F.col("vec_id").isNotNull() & usable(F.col("embedding"))
+    good = vectors.filter(is_good)
+    counts = dict(map(tuple, good.groupBy(F.size("embedding")).count().collect()))  # vectors have few lengths
     classes = good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
 
-    points = sampled(classes, F.col("id"), min(1.0, sample / usual["n"])).select("embedding").toPandas()["embedding"]
-    points = unit(np.stack(list(points))) if len(points) else np.eye(1, usual["size"])
-    half, n_codes = usual["size"] // 2, int(np.clip(np.cbrt(usual["n"] / vectors_per_code), 2, 1024))
-    books = spark.sparkContext.broadcast([fit_codebook(points[:, :half], n_codes), fit_codebook(points[:, half:], n_codes)])
+    points = sampled(classes, F.col("id"), min(1.0, sample / max(1, sum(counts.values())))).select("embedding").toPandas()["embedding"]
+    books = spark.sparkContext.broadcast(fit_codebooks(points, counts, vectors_per_code))
     reach = 2 - 2 * min_cosine + SLACK
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start:start + 500].reset_index(drop=True)
-                scaled = unit(np.stack(list(part["embedding"])))
-                (row, first), (column, second) = (least_distances(h, b) for h, b in zip(
-                    (scaled[:, :half], scaled[:, half:]), books.value))
-                width = len(books.value[1])
-                visits = [(n, i * width + j, i == row[n] and j == column[n])
+            # At most 500 vectors of one length at a time.
+            lengths = batch["embedding"].str.len()
+            for (size, _), part in batch.groupby([lengths, lengths.groupby(lengths).cumcount() // 500]):
+                part = part.reset_index(drop=True)
+                halves = np.split(unit(np.stack(list(part["embedding"]))), [size // 2], axis=1)
+                (row, first), (column, second) = (least_distances(h, b) for h, b in zip(halves, books.value[size]))
+                visits = [(n, (size << 20) + (i << 10) + j, i == row[n] and j == column[n])
                           for n in range(len(part)) for i, j in cells_in_order(first[n], second[n], reach)]
                 at, cell, own = (np.array(x) for x in zip(*visits))
                 yield part.iloc[at].assign(cell=cell, member=own)[["label", "cell", "member", "id", "copies", "embedding"]]
@@ -170,7 +177,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, sample: int = 20_
               .join(groups, "id", "left")
               .select("label", "embedding", "n_links", F.coalesce("component", "id").alias("component_id")))
     placed = good.join(summed, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
-    rest = vectors.filter(~(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & usable(F.col("embedding"), usual["size"])))
+    rest = vectors.filter(~is_good)
     rest = rest.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return placed.unionByName(rest).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 

@@ -6,8 +6,10 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from runnel.llm import archives, minhash, mixing, url_templates, vector_links
+from runnel.llm import archives, language_id, minhash, mixing, quality_rules, url_templates, vector_links
 from runnel.llm.components import connected_components
 
 
@@ -28,6 +30,29 @@ def test_rules_decide_first_and_templates_otherwise(spark):
     assert url_templates.filter_urls(pages.limit(0)).count() == 0
 
 
+CLASHES = ["score", "predicted", "kept", "ratios", "measured", "found", "shapes", "document", "size", "taken", "place", "shard", "source_size",
+           "target", "n_words", "group_id", "bands", "digest", "template", "held_out", "n_tokens", "good", "grams", "copies"]
+
+
+def test_columns_with_clashing_names_stay_as_they_are(spark, scratch_dir):
+    dice = random.Random(6)
+    good, bad = "the house and water think with this people".split(), "zx## qq$$ %%kk &&vv **ww".split()
+    rows = [(i, " ".join(dice.choices(good if i % 2 else bad, k=80)), "en", "web", *[f"{c} {i}" for c in CLASHES]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} string" for c in CLASHES))
+    spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    own = {r.doc_id: r for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, scratch_dir)
+        assert kept.columns == docs.columns and (found := kept.collect()), name
+        assert all(r == own[r.doc_id] for r in found), name
+    assert corpus_pipeline.token_ids(spark, docs, scratch_dir).count() == 200
+    languages = language_id.identify_languages(docs, language_id.fit_languages(docs))
+    judged = quality_rules.judge_documents(docs, docs.select("doc_id"))
+    urls = url_templates.filter_urls(docs.withColumn("url", F.lit("http://a/b")))
+    assert languages.filter("found != 'found ' || doc_id").count() == judged.filter("ratios != 'ratios ' || doc_id").count() == 0
+    assert urls.filter("shapes = 'shapes ' || doc_id").count() == 200
+
+
 def test_mix_reaches_its_targets(spark):
     dice = random.Random(2)
     rows = [(i, "w " * dice.randint(0, 60), dice.choice(["a", "b", "b", "b", None])) for i in range(600)] + [(600, None, "c"), (601, "x", "z")]
@@ -110,9 +135,10 @@ def test_vector_links_equal_brute_force(spark):
     vectors = centres[dice.integers(0, 20, 300)] + dice.normal(scale=0.1, size=(300, 16))
     vectors[50:60] = vectors[40]
     rows = [(i, [float(x) for x in v], i % 2) for i, v in enumerate(vectors)]
-    odd = [(300, None, 1), (301, [0.0] * 16, 1), (302, [float("nan")] * 16, 1), (303, [None] * 16, 1), (304, rows[0][1], None), (305, [1.0], 1)]
+    odd = [(300, None, 1), (301, [0.0] * 16, 1), (302, [float("nan")] * 16, 1), (303, [None] * 16, 1), (304, rows[0][1], None), (305, [1.0], 1), (306, [], 1)]
+    odd += [(310 + i, [x, 2.0, 1.0], 1) for i, x in enumerate([3.0, 6.0, 3.0])] + [(320, [2.0], 1)]  # other lengths
     found = {r.vec_id: r for r in vector_links.link_vectors(
-        spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")).collect()}
+        spark.createDataFrame([(*r, 0, 0) for r in rows + odd], "vec_id long, embedding array<double>, label int, n_links int, cell int")).collect()}
     scaled = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (scaled @ scaled.T >= 0.98) & (np.arange(300)[:, None] % 2 == np.arange(300) % 2)
     reach = linked
@@ -120,7 +146,8 @@ def test_vector_links_equal_brute_force(spark):
         reach = (reach.astype(int) @ reach.astype(int)) > 0
     for i in range(300):
         assert (found[i].n_links, found[i].component_id) == (linked[i].sum() - 1, reach[i].argmax())
-    assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(300, 306))
+    assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in (300, 301, 302, 303, 304, 306, 311))
+    assert [(i, found[i].n_links, found[i].component_id) for i in (305, 310, 312, 320)] == [(305, 1, 305), (310, 1, 310), (312, 1, 310), (320, 1, 305)]
 
 
 def test_components_of_a_long_chain(spark):
