@@ -2,11 +2,13 @@
 
 Every stage takes (spark, docs, folder of the tables) and returns what it keeps, with the columns of
 the documents; the last returns token ids. Between stages the documents are written as Parquet, so a
-stopped run can go on from the last finished one.
+lost executor costs no more than the stage that it was in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +21,22 @@ from runnel.session import run_folder
 from runnel.sources.tables import read_table
 
 
+def _chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``choose`` keeps. Their other columns are set aside, so that it can't replace them."""
+    own = [c if c in ("doc_id", "text") else f"column {i}" for i, c in enumerate(docs.columns)]
+    return choose(docs.toDF(*own)).select(own).toDF(*docs.columns)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = fit_quality(docs, read_table(spark, base, "labels"))
-    return score_quality(docs, model).filter("predicted = 1").select(docs.columns)
+    return _chosen(docs, lambda own: score_quality(own, model).filter("predicted = 1"))
 
 
 def passing_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop the documents that mostly repeat themselves or read unlike the trusted ones; short ones may stay."""
     trusted = trusted_documents(read_table(spark, base, "labels"))
-    return judge_documents(docs, trusted, min_words=1).filter("kept").select(docs.columns)
+    return _chosen(docs, lambda own: judge_documents(own, trusted, min_words=1).filter("kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
