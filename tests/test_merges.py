@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from helpers import CHANGE_DDL, MESSAGE_DDL, TRANSFER_DDL, change, transfer, ts, write_tables
+from runnel.streaming.jobs import merge_changes, upsert_table_view
 from runnel.plans.changes import merge_history
 from runnel.plans.type_versions import merge_ledger
 from runnel.streaming.jobs import write_stream
@@ -62,3 +65,26 @@ def test_running_total_is_exact_for_large_amounts(spark, scratch_dir):
         write_stream(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
     got = sorted((r.account, r.seq, r.op, r.total) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     assert got == [("a", 1, "+I", large), ("a", 3, "+U", large + 1), ("a", 3, "-U", large), ("b", 1, "+I", 1)]
+
+
+def test_a_maintained_table_rewrites_touched_buckets_only(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    image = "struct<id:bigint,name:string,email:string,tier:string,balance:bigint,updated_at:timestamp,note:string>"
+    assert upsert_table_view(spark, path).count() == 0
+
+    def merge(events, writer, batch):
+        rows = [(i, "log.1", pos, 0, op, None if op == "d" else (i, f"at {pos}", None, None, None, None, None)) for i, pos, op in events]
+        merge_changes(spark.createDataFrame(rows, f"id long, file string, pos long, row int, op string, after {image}"), path, writer, batch)
+
+    merge([(i, 1, "c") for i in range(500)], "one", 0)
+    files = lambda: {r[0] for r in upsert_table_view(spark, path).select(F.input_file_name()).collect()}
+    first = files()
+    merge([(7, 5, "u"), (7, 4, "u"), (8, 6, "d"), (None, 3, "c")], "two", 0)
+    merge([(7, 9, "d")], "two", 0)  # a replay of a finished batch
+    merge([(8, 2, "u"), (9, 8, "u")], "one", 1)  # an older event comes after the delete
+    table = upsert_table_view(spark, path)
+    assert 1 <= len(first - files()) <= 4 and len(files()) <= len(first) + 1
+    # Old versions are left out before any file is opened.
+    assert "PartitionFilters: [concat_ws" in table._jdf.queryExecution().executedPlan().toString()
+    names = {r.id: r.name for r in table.collect()}
+    assert len(names) == 500 and 8 not in names and None in names and (names[7], names[9], names[10]) == ("at 5", "at 8", "at 1")
