@@ -13,6 +13,7 @@ from runnel.operators.asof import VERSION, asof_join, validity_intervals
 from runnel.operators.joins import interval_join
 from runnel.operators.lateness import flag_late
 from runnel.operators.topk import top_k
+from runnel.session import run_folder
 from runnel.sources.decoded import (CLICK_FIELDS, ORDER_FIELDS, PAGE_STATUS_FIELDS, PRODUCT_FIELDS,
                                     TIMED_ORDER_FIELDS, WATCH_FIELDS, behavior_events, decode_json, json_topic,
                                     word_lines)
@@ -191,11 +192,11 @@ SELECT "partition", "offset", user_id, page_id, status FROM ps WHERE status = 's
 """
 
 
-def namespaced_page_status_table(spark: SparkSession, base: str) -> DataFrame:
-    """Every page-status message decoded (no filter); :func:`keep_page_status_table`
-    keeps these rows as a table of a named database."""
-    ps = json_topic(spark, base, "page_status", PAGE_STATUS_FIELDS)
-    return ps.select("partition", "offset", "user_id", "page_id", "status")
+def namespaced_page_status_table(spark: SparkSession, base: str, database: str = "page_logs", table: str = "page_status",
+                                 comment: str = "Decoded topics of page loads", properties: dict[str, str] | None = None) -> DataFrame:
+    """Keep every page-status message, decoded, as a table of a named database, and scan it by its name."""
+    rows = json_topic(spark, base, "page_status", PAGE_STATUS_FIELDS).select("partition", "offset", "user_id", "page_id", "status")
+    return save_in_database(spark, rows, database, table, comment, properties or {"source": "page_status"}, run_folder(spark, "page-status"))
 
 
 NAMESPACED_PAGE_STATUS_TABLE_SQL = "WITH " + duck_topic("ps", "page_status", PAGE_STATUS_FIELDS) + """
@@ -592,13 +593,6 @@ def publish_order_details(spark: SparkSession, base: str, out_path: str, partiti
     return spark.read.parquet(out_path)
 
 
-def keep_page_status_table(spark: SparkSession, base: str, database: str, table: str = "page_status",
-                           comment: str = "", properties: dict[str, str] | None = None) -> DataFrame:
-    """Save the decoded page-status topic as ``database.table`` and scan it back."""
-    return save_in_database(spark, namespaced_page_status_table(spark, base), database, table, comment,
-                            properties)
-
-
 def register_click_tables(spark: SparkSession, base: str, database: str) -> None:
     """Keep the decoded click and watch topics as tables of one database."""
     save_in_database(spark, clicks(spark, base), database, "click_events")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -378,13 +378,17 @@ UNION ALL SELECT account, seq, '+U', total FROM p WHERE seq > 1 AND prev IS DIST
 ARRIVAL_ORDER = ["msg_timestamp", "msg_partition", "msg_offset"]
 
 
-def late_transfers(spark: SparkSession, base: str, delay_seconds: int = 10) -> DataFrame:
+def late_transfers(spark: SparkSession, base: str, delay_seconds: int = 10, run_count: Observation | None = None) -> DataFrame:
     """Transfers that arrive at or behind the event-time watermark, with the
-    watermark they missed."""
+    watermark they missed.
+
+    ``run_count`` gets the number of them, ``late_rows``, in the run that first reads the result.
+    """
     t = transfer_messages(spark, base, ["trans_id", "trans_date_time", "msg_timestamp"])
     flagged = flag_late(t, "trans_date_time", ARRIVAL_ORDER, delay_seconds)
-    return flagged.where(F.col("_late")).select("msg_partition", "msg_offset", "trans_id",
+    late = flagged.where(F.col("_late")).select("msg_partition", "msg_offset", "trans_id",
                                                 "trans_date_time", "watermark")
+    return late if run_count is None else late.observe(run_count, F.count(F.lit(1)).alias("late_rows"))
 
 
 LATE_TRANSFERS_SQL = """

@@ -21,11 +21,12 @@ def create_database(spark: SparkSession, database: str, comment: str = "",
 
 
 def save_in_database(spark: SparkSession, df: DataFrame, database: str, table: str, comment: str = "",
-                     properties: dict[str, str] | None = None) -> DataFrame:
+                     properties: dict[str, str] | None = None, folder: str | None = None) -> DataFrame:
     """Save ``df`` as ``database.table`` (replacing it) and read it back by its
-    qualified name."""
+    qualified name. The files lie in ``folder``, or else with the database."""
     create_database(spark, database, comment, properties)
-    df.write.mode("overwrite").saveAsTable(f"`{database}`.`{table}`")
+    writer = df.write.mode("overwrite")
+    (writer.option("path", folder) if folder else writer).saveAsTable(f"`{database}`.`{table}`")
     return spark.table(f"`{database}`.`{table}`")
 
 

@@ -61,7 +61,7 @@ def test_running_total_is_exact_for_large_amounts(spark, scratch_dir):
         spark.createDataFrame(rows, TRANSFER_DDL).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
         source = stream_folder(spark, f"{scratch_dir}/in", spark.createDataFrame([], TRANSFER_DDL).schema)
         # One bucket, so that the second batch mixes a known account with a new one.
-        stream = running_total_stream(source, buckets=1)
+        stream = running_total_stream(source)
         write_stream(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
     got = sorted((r.account, r.seq, r.op, r.total) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     assert got == [("a", 1, "+I", large), ("a", 3, "+U", large + 1), ("a", 3, "-U", large), ("b", 1, "+I", 1)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from runnel.plans import changes, topics, transfers, type_versions
@@ -104,7 +105,9 @@ def test_incremental_topic_scan_resumes(spark, sf_small, scratch_dir):
 
 def test_late_counts_sum_to_late_rows(spark, sf_small):
     counts = transfers.late_transfer_counts(spark, sf_small)
-    assert counts.agg(F.sum("late_rows")).first()[0] == transfers.late_transfers(spark, sf_small).count()
+    run_count = Observation()
+    late = transfers.late_transfers(spark, sf_small, run_count=run_count).collect()
+    assert counts.agg(F.sum("late_rows")).first()[0] == run_count.get["late_rows"] == len(late) > 0
 
 
 def test_capture_resumes_without_repeats(spark, sf_small, scratch_dir):

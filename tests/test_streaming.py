@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import MESSAGE_DDL, TRANSFER_DDL, message, transfer, ts
 from runnel.plans import changes, topics, transfers, type_versions
-from runnel.sources.catalog import list_namespace, save_in_database
+from runnel.sources.catalog import list_namespace
 from runnel.streaming.jobs import (land_transfers, maintain_upsert_table, open_windows, upsert_table_view, windowed_word_counts,
                                    word_stream, write_stream)
 from runnel.streaming.sources import stream_folder
@@ -142,9 +142,10 @@ def test_history_merge_in_two_runs_equals_one(spark, sf_small, scratch_dir):
 
 
 def test_namespaced_table(spark, sf_small):
-    df = topics.namespaced_page_status_table(spark, sf_small)
-    back = save_in_database(spark, df, "ops_pages", "page_status", "decoded page status", {"team": "ops"})
-    assert back.count() == df.count()
+    for _ in range(2):  # a second run replaces the table
+        back = topics.namespaced_page_status_table(spark, sf_small, "ops_pages", comment="decoded page status", properties={"team": "ops"})
+    messages = spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet")).where("topic = 'page_status'")
+    assert back.count() == spark.table("ops_pages.page_status").count() == messages.count() > 0
     ns = list_namespace(spark, "ops_pages")
     assert "ops_pages" in ns["databases"] and "page_status" in ns["tables"]
     props = spark.sql("DESCRIBE DATABASE EXTENDED ops_pages").collect()
