@@ -3,7 +3,7 @@ as its positives.
 
 Every vector is rotated and approximated by a sum of one-bit codes, each scaled by its stored alignment with
 what the codes before it left over. The number of equal bits with an anchor's bit planes estimates the
-score. What the codes leave out is bounded by the Cauchy-Schwarz inequality, so every score lies in a known
+score; one matrix product of planes and codes counts them for many pairs at once. What the codes leave out is bounded by the Cauchy-Schwarz inequality, so every score lies in a known
 interval. Only pairs whose interval can still matter are scored exactly, in whole numbers.
 
 Anchors are taken in blocks, each compared with all vectors where these lie. A task hands on only its best
@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from runnel.llm.common import ship_package
 from runnel.operators.topk import top_k
 
-CODES = 4
-PLANES = 6
+CODES = 8
+PLANES = 10
 ANCHORS_PER_BLOCK = 20_000
 ANCHORS_AT_ONCE = 64
 MAX_SQUARES = 2.0 ** 62
+LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 CODED = "vec_id long, label long, vector array<long>, codes array<long>, aligned array<double>, rest double"
 
@@ -56,53 +57,78 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack(codes, axis=1), np.stack(aligned, axis=1), np.linalg.norm(left, axis=1)
 
 
+def decode(codes: np.ndarray, aligned: np.ndarray) -> np.ndarray:
+    """What the codes of each row add up to, in the rotated space."""
+    bits = np.unpackbits(np.ascontiguousarray(codes).view(np.uint8), axis=-1, bitorder="little")
+    scale = (aligned / math.sqrt(bits.shape[-1])).astype(np.float32)
+    total = np.zeros((len(bits), bits.shape[-1]), np.float32)
+    for c in range(CODES):
+        total += np.where(bits[:, c], scale[:, c, None], -scale[:, c, None])
+    return total
+
+
 class Anchors:
     """Anchors of one vector length as bit planes: low + step * sum(2**j * plane j)."""
 
     def __init__(self, vectors: np.ndarray):
         turned = vectors @ rotation(vectors.shape[1])
-        self.width = turned.shape[1]
-        self.low = turned.min(axis=1)
-        self.step = np.maximum(turned.max(axis=1) - self.low, 1e-9) / (2 ** PLANES - 1)
-        levels = np.rint((turned - self.low[:, None]) / self.step[:, None]).astype(np.int64)
-        self.planes = [words((levels >> j & 1).astype(bool)) for j in range(PLANES)]
-        self.levels = levels.sum(axis=1)
+        low = turned.min(axis=1, keepdims=True)
+        step = np.maximum(turned.max(axis=1, keepdims=True) - low, 1e-9) / (2 ** PLANES - 1)
+        planes = low + step * np.rint((turned - low) / step)
+        self.planes = planes.astype(np.float32)
         self.length = np.linalg.norm(turned, axis=1)
-        self.rounding = np.linalg.norm(turned - self.low[:, None] - self.step[:, None] * levels, axis=1)
+        # Single precision adds an error that grows with the number of products in a sum.
+        self.rounding = (np.linalg.norm(turned - planes, axis=1)
+                         + (turned.shape[1] + 8) * np.finfo(np.float32).eps * np.linalg.norm(planes, axis=1))
 
     def intervals(self, some: slice, codes: np.ndarray, aligned: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The middle and half width of the interval that holds each score of ``some`` anchors."""
-        low, step, levels = (x[some, None] for x in (self.low, self.step, self.levels))
-        middle = np.zeros((len(low), len(codes)))
-        for c in range(CODES):
-            ones = np.bitwise_count(codes[:, c]).sum(axis=1, dtype=np.int64)
-            shared = np.zeros(middle.shape, np.int64)
-            for j, plane in enumerate(self.planes):
-                for word in range(plane.shape[1]):
-                    shared += np.bitwise_count(plane[some, word, None] & codes[:, c, word]).astype(np.int64) << j
-            signed = low * (2 * ones - self.width) + step * (2 * shared - levels)
-            middle += signed * (aligned[:, c] / math.sqrt(self.width))
-        known = np.abs(aligned).sum(axis=1)
-        width = self.rounding[some, None] * known + self.length[some, None] * rest
-        return middle, width + 1e-9 * self.length[some, None] * (known + rest) + 1e-6
+        return self.around(some, decode(codes, aligned), np.abs(aligned).sum(axis=1), rest)
+
+    def around(self, some: slice, decoded: np.ndarray, known: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same from codes that are decoded already; ``known`` is at least as long as what they add up to."""
+        spread = np.stack([self.rounding[some], self.length[some]], axis=1) * (1 + 1e-5)
+        width = spread.astype(np.float32) @ np.stack([known, rest]).astype(np.float32)
+        return self.planes[some] @ decoded.T, width + np.float32(1e-6)
 
 
 class Best:
     """The k highest scores of each slot, equal ones by ascending id."""
 
     def __init__(self, slots: int, k: int):
-        self.k, self.rows = k, [np.empty(0, np.int64) for _ in range(3)]
-        self.least = np.full(slots, -np.inf)  # what a new score has to reach
+        self.k, self.held = k, np.zeros(slots, np.int64)
+        self.scores, self.ids = np.zeros((slots, k), np.int64), np.zeros((slots, k), np.int64)
+        self.least = np.full(slots, LOWEST)  # what a new score has to reach
 
     def add(self, slots: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        slots, scores, ids = (np.concatenate(pair) for pair in zip(self.rows, (slots, scores, ids)))
+        """Rank the new rows among those held; slots without new rows aren't looked at."""
+        touched = np.unique(slots)
+        before = self.rows(touched)
+        slots, scores, ids = (np.concatenate(pair) for pair in zip(before, (slots, scores, ids)))
         order = np.lexsort([ids, -scores, slots])
         slots, scores, ids = slots[order], scores[order], ids[order]
         rank = np.arange(len(slots)) - np.searchsorted(slots, slots)
+        keep = rank < self.k
+        slots, scores, ids, rank = slots[keep], scores[keep], ids[keep], rank[keep]
+        self.scores[slots, rank], self.ids[slots, rank] = scores, ids
+        self.held[touched] = np.searchsorted(slots, touched, "right") - np.searchsorted(slots, touched)
         last = rank == self.k - 1
         self.least[slots[last]] = scores[last]
-        keep = rank < self.k
-        self.rows = [slots[keep], scores[keep], ids[keep]]
+
+    def rows(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Slot, score and id of all rows held for ``slots``."""
+        at, rank = np.nonzero(np.arange(self.k) < self.held[slots, None])
+        return slots[at], self.scores[slots[at], rank], self.ids[slots[at], rank]
+
+
+def below(scores: np.ndarray) -> np.ndarray:
+    """Whole numbers in single precision, never rounded up."""
+    return np.nextafter(scores.astype(np.float32), np.float32(-np.inf))
+
+
+def above(scores: np.ndarray) -> np.ndarray:
+    """Whole numbers in single precision, never rounded down."""
+    return np.nextafter(scores.astype(np.float32), np.float32(np.inf))
 
 
 def coded_vectors(vectors: DataFrame, scale: int) -> DataFrame:
@@ -119,7 +145,9 @@ def coded_vectors(vectors: DataFrame, scale: int) -> DataFrame:
                 codes, aligned, rest = encode(np.stack(rows["vector"].to_list()).astype(np.float64))
                 yield rows.assign(codes=list(codes.reshape(len(rows), -1).view(np.int64)), aligned=list(aligned), rest=rest)
 
-    return usable.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), whole.alias("vector")).mapInPandas(code, CODED)
+    # Each row meets every anchor, so even a small table is work for all cores.
+    spread = usable.repartition(vectors.sparkSession.sparkContext.defaultParallelism)
+    return spread.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), whole.alias("vector")).mapInPandas(code, CODED)
 
 
 def _scan(coded: DataFrame, anchors: pd.DataFrame, k: int, windows: np.ndarray | None) -> DataFrame:
@@ -146,26 +174,25 @@ def _scan(coded: DataFrame, anchors: pd.DataFrame, k: int, windows: np.ndarray |
                 ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
                 vectors, aligned = np.stack(rows["vector"].to_list()), np.stack(rows["aligned"].to_list())
                 codes = np.stack(rows["codes"].to_list()).view(np.uint64).reshape(len(rows), CODES, -1)
+                decoded, known, rest = decode(codes, aligned), np.abs(aligned).sum(axis=1), rows["rest"].to_numpy()
                 for start in range(0, len(at), ANCHORS_AT_ONCE):
                     some = slice(start, start + ANCHORS_AT_ONCE)
                     own = at[some]
-                    middle, width = prepared[size].intervals(some, codes, aligned, rows["rest"].to_numpy())
+                    middle, width = prepared[size].around(some, decoded, known, rest)
                     least = best.least.reshape(-1, per_anchor)[own]
                     same = anchor_labels[own][:, None] == labels
                     if windows is None:
-                        wanted = same & (anchor_ids[own][:, None] != ids) & (middle + width >= least)
+                        most = np.full(least.shape, HIGHEST)
+                        wanted = same & (anchor_ids[own][:, None] != ids)
                     else:
-                        least = np.maximum(least, windows[own, :, 0])
-                        wanted = (~same & (middle + width >= least.min(axis=1)[:, None])
-                                  & (middle - width <= windows[own, :, 1].max(axis=1)[:, None]))
+                        least, most = np.maximum(least, windows[own, :, 0]), windows[own, :, 1]
+                        wanted = ~same & (middle - width <= above(most.max(axis=1))[:, None])
+                    wanted &= middle + width >= below(least.min(axis=1))[:, None]
                     i, j = np.nonzero(wanted)
                     scores = np.einsum("pd,pd->p", anchor_vectors[start + i], vectors[j])
-                    for window in range(per_anchor):
-                        fits = scores >= least[i, window]
-                        if windows is not None:
-                            fits &= scores <= windows[own[i], window, 1]
-                        best.add(own[i[fits]] * per_anchor + window, scores[fits], ids[j[fits]])
-        yield pd.DataFrame(dict(zip(["slot", "score", "vec_id"], best.rows)))
+                    pair, window = np.nonzero((scores[:, None] >= least[i]) & (scores[:, None] <= most[i]))
+                    best.add(own[i[pair]] * per_anchor + window, scores[pair], ids[j[pair]])
+        yield pd.DataFrame(dict(zip(["slot", "score", "vec_id"], best.rows(np.arange(len(best.held))))))
 
     return coded.mapInPandas(scan, "slot long, score long, vec_id long")
 
@@ -194,11 +221,12 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
             continue
         order = [F.desc("score"), F.asc("vec_id")]
         pairs = top_k(_scan(coded, anchors, positives, None), ["slot"], order, positives, "vec_id").toPandas()
-        # Scores below 0 leave no room between the two shares.
-        windows = np.tile(np.array([1, 0], np.int64), (len(anchors), positives, 1))
+        windows = np.tile(np.array([HIGHEST, LOWEST]), (len(anchors), positives, 1))
         slot, window = pairs["slot"].to_numpy(), pairs["rank"].to_numpy() - 1
         windows[slot, window, 0] = [-(-least_percent * s // 100) for s in pairs["score"].tolist()]
         windows[slot, window, 1] = [most_percent * s // 100 for s in pairs["score"].tolist()]
+        # Scores below 0 leave no room between the two shares.
+        windows[windows[:, :, 0] > windows[:, :, 1]] = HIGHEST, LOWEST
         ids = pd.DataFrame({"slot": slot * positives + window, "anchor_id": anchors["vec_id"].to_numpy()[slot],
                             "positive_id": pairs["vec_id"], "positive_score": pairs["score"]})
         if ids.empty:

@@ -172,3 +172,13 @@ def test_scores_lie_in_their_intervals():
     assert (np.abs(middle - scores) <= width).all()
     lengths = np.linalg.norm(anchors, axis=1)[:, None] * np.linalg.norm(vectors, axis=1)
     assert (width / lengths).mean() < 0.25
+
+
+def test_new_rows_are_ranked_only_within_their_slots(monkeypatch):
+    best = hard_negatives.Best(2000, 3)
+    best.add(np.repeat(np.arange(2000), 3), np.tile([5, 7, 6], 2000), np.arange(6000))
+    sizes, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or lexsort(keys))
+    best.add(np.array([4, 4, 9]), np.array([6, 9, 1]), np.array([1, 7000, 7001]))
+    assert sizes == [3 + 2 + 3 + 1]
+    assert [x.tolist() for x in best.rows(np.array([4, 9]))] == [[4] * 3 + [9] * 3, [9, 7, 6, 7, 6, 5], [7000, 13, 1, 28, 29, 27]]
