@@ -4,12 +4,16 @@ from checkpoints without losing or repeating rows."""
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from helpers import MESSAGE_DDL, TRANSFER_DDL, message, transfer, ts
 from runnel.plans import changes, topics, transfers, type_versions
 from runnel.sources.catalog import list_namespace
+from runnel.streaming import stateful
 from runnel.streaming.jobs import (land_transfers, maintain_upsert_table, open_windows, upsert_table_view, windowed_word_counts,
                                    word_stream, write_stream)
 from runnel.streaming.sources import stream_folder
@@ -55,6 +59,30 @@ def test_running_total_stream_equals_batch_across_batches(spark, sf_small, scrat
     assert got == want
 
 
+def test_running_total_of_a_busy_account_holds_its_rows_once():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    def batches():
+        for start in range(0, 300_000, 10_000):
+            at = np.arange(start, start + 10_000)
+            yield pd.DataFrame({"trans_id": -at, "msg_timestamp": pd.to_datetime(at, unit="s"), "msg_partition": np.int32(0),
+                                "msg_offset": at, "_v": at % 7, "_p": 1})
+
+    state, last = State(), 0
+    tracemalloc.start()
+    for rows in stateful._running_total(("a",), batches(), state):
+        assert rows["seq"].min() > last
+        last = rows["seq"].max()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert state.value == (300_000, int((np.arange(300_000) % 7).sum()), 300_000)
+    assert peak < 150 * 300_000
+
+
 def test_landing_resumes_without_loss_or_repeats(spark, scratch_dir):
     rows = [transfer(i, 1000 + i, f"AC{i:010d}", i * 10, arrival=1000 + i) for i in range(20)]
     schema_df = spark.createDataFrame(rows[:1], TRANSFER_DDL)
