@@ -104,6 +104,16 @@ def test_a_written_topic_continues_offsets_and_skips_replays(spark, scratch_dir)
     assert sorted((r.partition, r.offset) for r in found) == [(0, i) for i in range(6)] + [(1, i) for i in range(4)]
 
 
+def test_messages_are_numbered_where_they_lie(spark, scratch_dir):
+    # Sorting a batch would need room for all messages of a task.
+    for batch, values in enumerate(["cabdz", "yx"]):
+        rows = spark.createDataFrame([("k", v, i % 2) for i, v in enumerate(values)], "key string, value string, partition int").coalesce(1)
+        append_to_topic(rows, f"{scratch_dir}/topic", "t", "one", batch)
+    found = read_written_topic(spark, f"{scratch_dir}/topic").orderBy("partition", "offset").collect()
+    assert [(r.partition, r.offset, r.value.decode()) for r in found] == [
+        (0, 0, "c"), (0, 1, "b"), (0, 2, "z"), (0, 3, "y"), (1, 0, "a"), (1, 1, "d"), (1, 2, "x")]
+
+
 def test_two_streams_with_their_own_checkpoints_land_in_one_table(spark, scratch_dir):
     for name, ids in (("first", [1, 2]), ("second", [2, 3])):
         rows = [transfer(i, 100 + i, "AC1", i) for i in ids]
