@@ -97,6 +97,16 @@ def index_documents(docs: DataFrame, segment_postings: int = SEGMENT_POSTINGS) -
     return texts.mapInPandas(build, SEGMENT)
 
 
+def store_index(index: DataFrame, folder: str) -> DataFrame:
+    """Write an index to ``folder`` and read it back.
+
+    A segment is one large row. Parquet writers hold a hundred rows before they look at their size, and readers
+    load what was written together, so each segment gets a file of its own.
+    """
+    index.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return index.sparkSession.read.schema(SEGMENT).parquet(folder)
+
+
 class SegmentSearch:
     """The posting lists of one segment for the terms in question, with their impacts and range maxima."""
 
@@ -233,6 +243,5 @@ def _search_block(index: DataFrame, items: pd.DataFrame, k: int, n_docs: int, n_
 
 def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
-    folder = run_folder(spark, "search-index")
-    index_documents(read_table(spark, base, "documents")).write.parquet(folder)
-    return search_index(spark.read.parquet(folder), read_table(spark, base, "benchmark"))
+    index = store_index(index_documents(read_table(spark, base, "documents")), run_folder(spark, "search-index"))
+    return search_index(index, read_table(spark, base, "benchmark"))

@@ -133,6 +133,13 @@ def test_search_finds_the_best_documents(spark):
     assert ranked_search.search_index(ranked_search.index_documents(table.limit(0)), asked).count() == 0
 
 
+def test_a_stored_index_has_a_file_per_segment(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"a b{i} c{i}") for i in range(100)], "doc_id long, text string").coalesce(1)
+    index = ranked_search.store_index(ranked_search.index_documents(docs, segment_postings=30), f"{tmp_path}/index")
+    assert index.count() == len(index.inputFiles()) == 10
+    assert index.agg(F.sum("n_docs")).first()[0] == 100
+
+
 # -- hard negatives ----------------------------------------------------------------------
 
 def expected_negatives(rows, is_anchor):
